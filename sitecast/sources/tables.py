@@ -14,6 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Glob of a source table for the streaming file source, which needs a
+    pattern or folder: it matches the table whether it is one Parquet file or
+    a folder of part files."""
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
