@@ -54,3 +54,53 @@ def assignment_weights(spark: SparkSession, data_dir: str, day: str = DEFAULT_DA
 def capacity_assignment(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One site per parcel needing one on ``day``, within capacity."""
     return ops.capacity_assignment(_need(spark, data_dir, day), read_table(spark, data_dir, "pickup_sites"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, source tables registered as views under their names)
+# stating what the jobs above return, as cross joins with planar distance.
+
+_PLANAR = "sqrt(pow(({lat2} - {lat1}) * 111.0, 2) + pow(({lon2} - {lon1}) * 64.0, 2))"
+
+CANDIDATE_SITES_SQL = f"""
+SELECT p.tracking_number, p.created_date, s.pudo_id,
+    {_PLANAR.format(lat1="p.destination_lat", lon1="p.destination_lon", lat2="s.latitude", lon2="s.longitude")} AS distance_km
+FROM (SELECT DISTINCT tracking_number, created_date, destination_lat, destination_lon FROM parcels) p
+CROSS JOIN pickup_sites s
+WHERE s.is_active AND {_PLANAR.format(lat1="p.destination_lat", lon1="p.destination_lon", lat2="s.latitude", lon2="s.longitude")} <= 5.0
+"""
+
+_NEED_CTE = """need AS (
+    SELECT p.tracking_number, min((p.destination_lat, p.destination_lon)) AS d
+    FROM (SELECT DISTINCT tracking_number, DATE '2025-06-02' - CAST(attempt_number - 1 AS INTEGER) AS created_date
+          FROM delivery_attempts
+          WHERE attempt_date = DATE '2025-06-02' AND delivery_status IN ('DELIVERED_TO_PUDO', 'FAILED_NO_CAPACITY')) a
+    JOIN parcels p ON p.tracking_number = a.tracking_number AND p.created_date = a.created_date
+    GROUP BY p.tracking_number)"""
+
+_AVAILABLE_CTE = f"""{_NEED_CTE},
+pairs AS (
+    SELECT n.tracking_number, s.pudo_id, s.pudo_type,
+        {_PLANAR.format(lat1="n.d[1]", lon1="n.d[2]", lat2="s.latitude", lon2="s.longitude")} AS distance_km
+    FROM need n CROSS JOIN pickup_sites s WHERE s.is_active AND s.capacity > 0),
+tiered AS (
+    SELECT *, CAST(CASE WHEN distance_km <= 5.0 THEN 5.0 WHEN distance_km <= 10.0 THEN 10.0 WHEN distance_km <= 50.0 THEN 50.0 END AS DOUBLE) AS t
+    FROM pairs),
+best AS (SELECT tracking_number, min(t) AS tier_km FROM tiered WHERE t IS NOT NULL GROUP BY tracking_number),
+available AS (
+    SELECT p.tracking_number, p.pudo_id, p.pudo_type, p.distance_km, b.tier_km
+    FROM tiered p JOIN best b ON p.tracking_number = b.tracking_number AND p.distance_km <= b.tier_km)"""
+
+AVAILABLE_SITES_SQL = f"WITH {_AVAILABLE_CTE} SELECT tracking_number, pudo_id, distance_km, tier_km FROM available"
+
+ASSIGNMENT_WEIGHTS_SQL = f"""
+WITH {_AVAILABLE_CTE},
+w AS (
+    SELECT tracking_number, pudo_id,
+        exp(-distance_km / 2.0) * CASE WHEN upper(trim(pudo_type)) = 'LOCKER' THEN 1.2 ELSE 1.0 END AS weight
+    FROM available)
+SELECT tracking_number, pudo_id, weight,
+    CASE WHEN sum(weight) OVER (PARTITION BY tracking_number) <> 0 THEN weight / sum(weight) OVER (PARTITION BY tracking_number)
+        ELSE 1.0 / count(*) OVER (PARTITION BY tracking_number) END AS normalised_weight
+FROM w
+"""

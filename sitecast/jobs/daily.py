@@ -318,3 +318,24 @@ def feature_view_publish(
             T.StructField("written", T.BooleanType()),
         ])
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, source tables registered as views under their names)
+# stating what the read-only jobs above return.
+
+LOAD_STATUS_SQL = """
+SELECT count(DISTINCT simulation_date) AS days_logged,
+    max(simulation_date) FILTER (WHERE phase = 'morning') AS last_morning,
+    max(simulation_date) FILTER (WHERE phase = 'evening') AS last_evening,
+    CAST(coalesce((SELECT max(created_date) FROM parcels) + 1,
+        max(simulation_date) FILTER (WHERE phase = 'morning') + 1, DATE '2024-01-01') AS DATE) AS next_date
+FROM load_log
+"""
+
+PENDING_DATES_SQL = """
+WITH pending AS (
+    SELECT DISTINCT simulation_date FROM load_log l
+    WHERE phase = 'morning' AND NOT EXISTS (SELECT 1 FROM fill_predictions p WHERE p.prediction_date = l.simulation_date))
+SELECT simulation_date, simulation_date = (SELECT min(simulation_date) FROM pending) AS is_earliest FROM pending
+"""

@@ -201,3 +201,199 @@ def scoring_features(spark: SparkSession, data_dir: str, date: str = DEFAULT_PRE
     return plans.leak_free_dataset(
         plans.inference_spine(sites, date), sites, _parcels(spark, data_dir), read_table(spark, data_dir, "site_occupancy")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, source tables registered as views under their names)
+# stating what the jobs above return. Tests compare each job with its SQL.
+# Written in the naive form (cross joins, ASOF joins, row_number) so they
+# check the distributed plans independently. DuckDB numbers weekdays from
+# Sunday = 0, hence the + 1.
+
+_REDUCED_CTE = """reduced AS (
+    SELECT pudo_id, date, daily_deliveries, fill_rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY pudo_id, date
+            ORDER BY created_at DESC NULLS LAST, fill_rate DESC, daily_deliveries DESC) AS rn
+        FROM site_occupancy WHERE date >= DATE '2024-07-01')
+    WHERE rn = 1)"""
+
+_HISTORICAL_CTE = """historical AS (
+    SELECT pudo_id, date, date AS updated_at, daily_deliveries,
+        avg(fill_rate) OVER (PARTITION BY pudo_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS fill_rate_7d_avg,
+        avg(fill_rate) OVER (PARTITION BY pudo_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS fill_rate_30d_avg,
+        stddev_samp(fill_rate) OVER (PARTITION BY pudo_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS fill_rate_7d_stddev,
+        fill_rate - lag(fill_rate, 1) OVER (PARTITION BY pudo_id ORDER BY date) AS fill_rate_1d_change,
+        fill_rate - lag(fill_rate, 7) OVER (PARTITION BY pudo_id ORDER BY date) AS fill_rate_7d_change,
+        CAST(CASE WHEN lag(fill_rate, 1) OVER (PARTITION BY pudo_id ORDER BY date) >= 0.8 THEN 1 ELSE 0 END AS INTEGER) AS is_high_capacity,
+        CAST(CASE WHEN lag(fill_rate, 1) OVER (PARTITION BY pudo_id ORDER BY date) >= 1.0 THEN 1 ELSE 0 END AS INTEGER) AS is_over_capacity
+    FROM reduced)"""
+
+_CALENDAR_COLS = """CAST(dayofweek({d}) + 1 AS INTEGER) AS day_of_week,
+        CAST(dayofmonth({d}) AS INTEGER) AS day_of_month,
+        CAST(month({d}) AS INTEGER) AS month,
+        CAST(quarter({d}) AS INTEGER) AS quarter,
+        CAST(CASE WHEN dayofweek({d}) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+        CAST(CASE WHEN date_diff('day', {d}, last_day({d})) < 3 THEN 1 ELSE 0 END AS INTEGER) AS is_month_end"""
+
+_TEMPORAL_CTE = f"""temporal AS (
+    SELECT pudo_id, date, date AS updated_at, {_CALENDAR_COLS.format(d="date")},
+        avg(fill_rate) OVER (PARTITION BY pudo_id, dayofweek(date)) AS avg_fill_rate_by_dow,
+        stddev_samp(fill_rate) OVER (PARTITION BY pudo_id, dayofweek(date)) AS stddev_fill_rate_by_dow
+    FROM reduced)"""
+
+_HAVERSINE = """(2 * 6371000.0 * asin(least(1.0, sqrt(
+        pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"""
+
+_NEARBY_CTE = f"""nearby AS (
+    SELECT a.pudo_id, count(b.pudo_id) AS num_nearby_competing_pudos,
+        CAST(coalesce(sum(b.capacity), 0) AS BIGINT) AS total_nearby_pudo_capacity
+    FROM pickup_sites a LEFT JOIN pickup_sites b
+        ON a.pudo_id <> b.pudo_id
+        AND {_HAVERSINE.format(lat1="a.latitude", lon1="a.longitude", lat2="b.latitude", lon2="b.longitude")} <= 1000.0
+    GROUP BY a.pudo_id)"""
+
+_DEMAND_CTE = f"""demand AS (
+    SELECT s.pudo_id, p.created_date AS date, count(*) AS daily_parcel_demand
+    FROM parcels p CROSS JOIN pickup_sites s
+    WHERE {_HAVERSINE.format(lat1="p.destination_lat", lon1="p.destination_lon", lat2="s.latitude", lon2="s.longitude")} <= 1000.0
+    GROUP BY s.pudo_id, p.created_date)"""
+
+_GEO_CTE = """geo AS (
+    SELECT d.pudo_id, d.date, d.date AS updated_at,
+        coalesce(n.num_nearby_competing_pudos, 0) AS num_nearby_competing_pudos,
+        coalesce(n.total_nearby_pudo_capacity, 0) AS total_nearby_pudo_capacity,
+        d.daily_parcel_demand,
+        d.daily_parcel_demand / (coalesce(n.total_nearby_pudo_capacity, 0) + 1e-9) AS demand_capacity_ratio
+    FROM demand d LEFT JOIN nearby n ON d.pudo_id = n.pudo_id)"""
+
+DAILY_OCCUPANCY_SQL = """
+SELECT a.pudo_id, a.attempt_date AS date, count(DISTINCT a.attempt_id) AS daily_deliveries,
+    CASE WHEN s.capacity <> 0 THEN CAST(count(DISTINCT a.attempt_id) AS DOUBLE) / s.capacity END AS fill_rate
+FROM delivery_attempts a JOIN pickup_sites s ON a.pudo_id = s.pudo_id
+WHERE a.delivery_status = 'DELIVERED_TO_PUDO'
+GROUP BY a.pudo_id, a.attempt_date, s.capacity
+"""
+
+OCCUPANCY_RESTATEMENT_SQL = """
+WITH last AS (SELECT max(date) AS d FROM site_occupancy),
+stored AS (
+    SELECT pudo_id, date, daily_deliveries FROM (
+        SELECT *, row_number() OVER (PARTITION BY pudo_id, date
+            ORDER BY created_at DESC NULLS LAST, fill_rate DESC, daily_deliveries DESC) AS rn
+        FROM site_occupancy) WHERE rn = 1),
+cur AS (""" + DAILY_OCCUPANCY_SQL + """)
+SELECT coalesce(s.pudo_id, c.pudo_id) AS pudo_id, coalesce(s.date, c.date) AS date,
+    s.daily_deliveries AS stored_deliveries, c.daily_deliveries AS current_deliveries, c.fill_rate AS current_fill_rate
+FROM stored s FULL OUTER JOIN cur c ON s.pudo_id = c.pudo_id AND s.date = c.date
+WHERE coalesce(s.date, c.date) <= (SELECT d FROM last)
+  AND s.daily_deliveries IS DISTINCT FROM c.daily_deliveries
+"""
+
+DATE_RANGE_FILTER_SQL = "SELECT * FROM site_occupancy WHERE date >= DATE '2024-07-01'"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT date, {_CALENDAR_COLS.format(d="date")} FROM (SELECT DISTINCT date FROM site_occupancy)
+"""
+
+HISTORICAL_FEATURES_SQL = f"WITH {_REDUCED_CTE}, {_HISTORICAL_CTE} SELECT * FROM historical"
+ROLLING_MEAN_SQL = f"WITH {_REDUCED_CTE}, {_HISTORICAL_CTE} SELECT pudo_id, date, fill_rate_7d_avg, fill_rate_30d_avg FROM historical"
+ROLLING_STDDEV_SQL = f"WITH {_REDUCED_CTE}, {_HISTORICAL_CTE} SELECT pudo_id, date, fill_rate_7d_stddev FROM historical"
+LAG_CHANGES_SQL = f"WITH {_REDUCED_CTE}, {_HISTORICAL_CTE} SELECT pudo_id, date, fill_rate_1d_change, fill_rate_7d_change FROM historical"
+LAG_FLAGS_SQL = f"WITH {_REDUCED_CTE}, {_HISTORICAL_CTE} SELECT pudo_id, date, is_high_capacity, is_over_capacity FROM historical"
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH {_REDUCED_CTE}
+SELECT pudo_id, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+    avg(fill_rate) AS avg_fill_rate_by_dow, stddev_samp(fill_rate) AS stddev_fill_rate_by_dow
+FROM reduced GROUP BY pudo_id, dayofweek(date)
+"""
+
+WEEKDAY_PROFILE_CAUSAL_SQL = f"""
+WITH {_REDUCED_CTE}
+SELECT pudo_id, date, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+    avg(fill_rate) OVER w AS avg_fill_rate_by_dow, stddev_samp(fill_rate) OVER w AS stddev_fill_rate_by_dow
+FROM reduced
+WINDOW w AS (PARTITION BY pudo_id, dayofweek(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+TEMPORAL_FEATURES_SQL = f"WITH {_REDUCED_CTE}, {_TEMPORAL_CTE} SELECT * FROM temporal"
+
+NEARBY_SITE_COUNT_SQL = f"WITH {_NEARBY_CTE} SELECT pudo_id, num_nearby_competing_pudos FROM nearby"
+NEARBY_SITE_CAPACITY_SQL = f"WITH {_NEARBY_CTE} SELECT pudo_id, total_nearby_pudo_capacity FROM nearby"
+DAILY_RADIUS_DEMAND_SQL = f"WITH {_DEMAND_CTE} SELECT * FROM demand"
+GEOSPATIAL_FEATURES_SQL = f"WITH {_NEARBY_CTE}, {_DEMAND_CTE}, {_GEO_CTE} SELECT * FROM geo"
+
+TRAINING_SPINE_SQL = "SELECT DISTINCT pudo_id, date, fill_rate FROM site_occupancy WHERE date >= DATE '2024-07-01'"
+INFERENCE_SPINE_SQL = "SELECT pudo_id, DATE '2025-06-28' AS date FROM pickup_sites"
+
+_BOUNDS_CTE = """bounds AS (
+    SELECT 'train' AS split, c - 90 AS start_date, c - 30 AS end_date FROM (SELECT max(date) AS c FROM site_occupancy)
+    UNION ALL SELECT 'validation', c - 30, c - 15 FROM (SELECT max(date) AS c FROM site_occupancy)
+    UNION ALL SELECT 'test', c - 15, c FROM (SELECT max(date) AS c FROM site_occupancy))"""
+
+SPLIT_BOUNDS_SQL = f"WITH {_BOUNDS_CTE} SELECT * FROM bounds"
+TEMPORAL_SPLIT_SQL = f"""
+WITH {_BOUNDS_CTE}, spine AS ({TRAINING_SPINE_SQL})
+SELECT b.split, s.pudo_id, s.date, s.fill_rate FROM spine s JOIN bounds b ON s.date BETWEEN b.start_date AND b.end_date
+"""
+TEMPORAL_SPLIT_DISJOINT_SQL = f"""
+WITH {_BOUNDS_CTE}, spine AS ({TRAINING_SPINE_SQL})
+SELECT b.split, s.pudo_id, s.date, s.fill_rate FROM spine s JOIN bounds b ON s.date > b.start_date AND s.date <= b.end_date
+"""
+
+_ASOF_SQL = f"""
+WITH {_REDUCED_CTE}, {_HISTORICAL_CTE},
+spine AS (SELECT DISTINCT pudo_id, prediction_date FROM fill_predictions)
+SELECT s.pudo_id, s.prediction_date, h.updated_at AS feature_date, h.fill_rate_7d_avg, h.fill_rate_30d_avg, h.fill_rate_7d_stddev
+FROM spine s ASOF LEFT JOIN historical h ON s.pudo_id = h.pudo_id AND s.prediction_date {{op}} h.updated_at
+"""
+ASOF_JOIN_SQL = _ASOF_SQL.format(op=">=")
+ASOF_JOIN_STRICT_SQL = _ASOF_SQL.format(op=">")
+
+_FEATURE_LIST = """h.daily_deliveries, h.fill_rate_7d_avg, h.fill_rate_30d_avg, h.fill_rate_7d_stddev,
+    h.fill_rate_1d_change, h.fill_rate_7d_change, h.is_high_capacity, h.is_over_capacity,
+    t.day_of_week, t.day_of_month, t.month, t.quarter, t.is_weekend, t.is_month_end,
+    t.avg_fill_rate_by_dow, t.stddev_fill_rate_by_dow,
+    g.num_nearby_competing_pudos, g.total_nearby_pudo_capacity, g.daily_parcel_demand, g.demand_capacity_ratio"""
+
+TRAINING_DATASET_SQL = f"""
+WITH {_REDUCED_CTE}, {_HISTORICAL_CTE}, {_TEMPORAL_CTE}, {_NEARBY_CTE}, {_DEMAND_CTE}, {_GEO_CTE},
+spine AS ({TRAINING_SPINE_SQL})
+SELECT s.pudo_id, s.date, s.fill_rate, {_FEATURE_LIST}
+FROM spine s
+LEFT JOIN historical h ON s.pudo_id = h.pudo_id AND s.date = h.date
+LEFT JOIN temporal t ON s.pudo_id = t.pudo_id AND s.date = t.date
+LEFT JOIN geo g ON s.pudo_id = g.pudo_id AND s.date = g.date
+"""
+
+INFERENCE_DATASET_SQL = f"""
+WITH {_REDUCED_CTE}, {_HISTORICAL_CTE}, {_TEMPORAL_CTE}, {_NEARBY_CTE}, {_DEMAND_CTE}, {_GEO_CTE},
+spine AS ({INFERENCE_SPINE_SQL})
+SELECT s.pudo_id, s.date, {_FEATURE_LIST}
+FROM spine s
+LEFT JOIN historical h ON s.pudo_id = h.pudo_id AND s.date = h.date
+LEFT JOIN temporal t ON s.pudo_id = t.pudo_id AND s.date = t.date
+LEFT JOIN geo g ON s.pudo_id = g.pudo_id AND s.date = g.date
+"""
+
+LEAK_FREE_TRAINING_DATASET_SQL = f"""
+WITH {_REDUCED_CTE}, {_HISTORICAL_CTE}, {_NEARBY_CTE}, {_DEMAND_CTE},
+spine AS ({TRAINING_SPINE_SQL}),
+causal AS ({WEEKDAY_PROFILE_CAUSAL_SQL.split("WITH " + _REDUCED_CTE)[1]}),
+with_hist AS (
+    SELECT s.pudo_id, s.date, s.fill_rate, h.daily_deliveries, h.fill_rate_7d_avg, h.fill_rate_30d_avg, h.fill_rate_7d_stddev,
+        h.fill_rate_1d_change, h.fill_rate_7d_change, h.is_high_capacity, h.is_over_capacity
+    FROM spine s ASOF LEFT JOIN historical h ON s.pudo_id = h.pudo_id AND s.date > h.updated_at)
+SELECT w.*, {_CALENDAR_COLS.format(d="w.date")},
+    c.avg_fill_rate_by_dow, c.stddev_fill_rate_by_dow,
+    coalesce(n.num_nearby_competing_pudos, 0) AS num_nearby_competing_pudos,
+    coalesce(n.total_nearby_pudo_capacity, 0) AS total_nearby_pudo_capacity,
+    coalesce(d.daily_parcel_demand, 0) AS daily_parcel_demand,
+    CASE WHEN d.daily_parcel_demand IS NULL THEN 0.0
+        ELSE d.daily_parcel_demand / (coalesce(n.total_nearby_pudo_capacity, 0) + 1e-9) END AS demand_capacity_ratio
+FROM with_hist w
+LEFT JOIN causal c ON w.pudo_id = c.pudo_id AND w.date = c.date
+LEFT JOIN nearby n ON w.pudo_id = n.pudo_id
+LEFT JOIN demand d ON w.pudo_id = d.pudo_id AND w.date = d.date
+"""

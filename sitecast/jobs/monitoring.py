@@ -63,3 +63,84 @@ def recent_metrics(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days evaluated and mean MAE and RMSE over them."""
     return plans.metrics_summary(plans.inference_metrics(_pred(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, source tables registered as views under their names)
+# stating what the jobs above return. Tests compare each job with its SQL.
+
+_ACTUALS_CTE = """actuals AS (
+    SELECT pudo_id, date, fill_rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY pudo_id, date ORDER BY created_at DESC NULLS LAST, fill_rate DESC) AS rn
+        FROM site_occupancy) WHERE rn = 1)"""
+
+_ERRORS_CTE = f"""{_ACTUALS_CTE},
+errors AS (
+    SELECT p.prediction_id, p.pudo_id, p.prediction_date, p.model_version, p.predicted_fill_rate,
+        a.fill_rate AS actual_fill_rate, p.predicted_fill_rate - a.fill_rate AS prediction_error
+    FROM fill_predictions p JOIN actuals a ON p.pudo_id = a.pudo_id AND p.prediction_date = a.date)"""
+
+PREDICTION_ERRORS_SQL = f"WITH {_ERRORS_CTE} SELECT * FROM errors"
+
+OPEN_ALERTS_SQL = """
+SELECT p.prediction_id, p.pudo_id, s.pudo_name, s.pudo_type, p.prediction_date, p.predicted_fill_rate, s.capacity,
+    CAST(round(p.predicted_fill_rate * s.capacity) AS BIGINT) AS predicted_occupancy, p.model_version, p.prediction_timestamp
+FROM fill_predictions p JOIN pickup_sites s ON p.pudo_id = s.pudo_id
+WHERE p.predicted_fill_rate > 0.85 AND p.actual_fill_rate IS NULL
+ORDER BY p.predicted_fill_rate DESC
+"""
+
+CURRENT_ALERTS_SQL = """
+WITH alerts AS (
+    SELECT p.*, s.pudo_name, s.pudo_type, s.capacity
+    FROM fill_predictions p JOIN pickup_sites s ON p.pudo_id = s.pudo_id
+    WHERE p.predicted_fill_rate > 0.85)
+SELECT pudo_id, pudo_name, pudo_type, prediction_date, predicted_fill_rate, capacity,
+    CAST(round(predicted_fill_rate * capacity) AS BIGINT) AS predicted_occupancy, model_version
+FROM alerts WHERE prediction_date = (SELECT max(prediction_date) FROM alerts)
+ORDER BY predicted_fill_rate DESC, pudo_id, model_version, prediction_timestamp
+LIMIT 20
+"""
+
+PREDICTION_RUN_STATS_SQL = """
+SELECT prediction_date, model_version, count(*) AS pudos_predicted, count(*) FILTER (WHERE predicted_fill_rate > 0.85) AS high_risk_count
+FROM fill_predictions WHERE prediction_date = (SELECT max(prediction_date) FROM fill_predictions)
+GROUP BY prediction_date, model_version
+"""
+
+LATEST_EVALUABLE_DATE_SQL = """
+SELECT max(p.prediction_date) AS prediction_date
+FROM fill_predictions p WHERE EXISTS (SELECT 1 FROM site_occupancy o WHERE o.pudo_id = p.pudo_id AND o.date = p.prediction_date)
+"""
+
+EVALUATION_METRICS_SQL = f"""
+WITH {_ERRORS_CTE},
+day AS ({LATEST_EVALUABLE_DATE_SQL}),
+e AS (SELECT * FROM errors WHERE prediction_date = (SELECT prediction_date FROM day)),
+m AS (
+    SELECT max(prediction_date) AS prediction_date, count(*) AS predictions_evaluated,
+        avg(abs(prediction_error)) AS mae, sqrt(avg(prediction_error * prediction_error)) AS rmse, avg(prediction_error) AS mean_error,
+        count(*) FILTER (WHERE predicted_fill_rate > 0.85) AS total_alerts,
+        count(*) FILTER (WHERE predicted_fill_rate > 0.85 AND actual_fill_rate > 0.85) AS correct_alerts
+    FROM e)
+SELECT prediction_date, predictions_evaluated, mae, rmse, mean_error, total_alerts, correct_alerts,
+    CASE WHEN total_alerts > 0 THEN CAST(correct_alerts AS DOUBLE) / total_alerts END AS alert_precision,
+    CASE WHEN mae < 0.10 THEN 'excellent' WHEN mae < 0.20 THEN 'good' ELSE 'retrain' END AS grade
+FROM m
+"""
+
+INFERENCE_METRICS_SQL = """
+SELECT prediction_date, model_version, count(*) AS total_predictions, count(actual_fill_rate) AS predictions_with_actuals,
+    avg(prediction_error) AS mean_error, avg(abs(prediction_error)) AS mean_absolute_error,
+    sqrt(avg(prediction_error * prediction_error)) AS rmse, min(prediction_error) AS min_error, max(prediction_error) AS max_error,
+    count(*) FILTER (WHERE prediction_error > 0) AS over_predictions, count(*) FILTER (WHERE prediction_error < 0) AS under_predictions
+FROM fill_predictions WHERE actual_fill_rate IS NOT NULL
+GROUP BY prediction_date, model_version
+"""
+
+RECENT_METRICS_SQL = f"SELECT * FROM ({INFERENCE_METRICS_SQL}) ORDER BY prediction_date DESC, model_version LIMIT 10"
+
+METRICS_SUMMARY_SQL = f"""
+SELECT count(DISTINCT prediction_date) AS days_evaluated, avg(mean_absolute_error) AS avg_mae, avg(rmse) AS avg_rmse
+FROM ({INFERENCE_METRICS_SQL})
+"""
