@@ -108,9 +108,9 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write every source table as header-led CSV, one folder per table.
 
     Nulls are empty fields and empty strings are quoted, text with
-    separators, quotes or line breaks is quoted, and timestamps keep their
-    microseconds, so reading back with the declared schema and
-    ``multiLine`` gives the original rows.
+    separators, quotes or line breaks is quoted, surrounding white space is
+    kept and timestamps keep their microseconds, so reading back with
+    :func:`read_csv_export` gives the original rows.
     """
     out_dir = out_dir or new_run_dir(spark, "csv")
     counts = []
@@ -121,6 +121,8 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             df.write.mode("overwrite")
             .option("header", True)
             .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
             .csv(f"{out_dir.rstrip('/')}/{name}")
         )
@@ -138,6 +140,8 @@ def read_csv_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         spark.read.schema(TABLES[name])
         .option("header", True)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .csv(f"{out_dir.rstrip('/')}/{name}")
     )

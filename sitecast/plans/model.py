@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,19 @@ LABEL = "fill_rate"
 MISSING = -1.0
 # Highest test mean squared error at which a model is promoted.
 PROMOTION_MSE = 0.7
-# Boosting settings: shallow trees, fixed seed.
-GBT_PARAMS = {"maxDepth": 5, "maxIter": 40, "stepSize": 0.1, "seed": 42, "lossType": "squared", "maxBins": 32}
+# Boosting settings: shallow, regularised trees (at least 10 rows per leaf,
+# 80% row subsampling, small steps) and a fixed seed. Chosen on held-out
+# error: deeper trees overfit the small early history of a site.
+GBT_PARAMS = {
+    "maxDepth": 3,
+    "maxIter": 60,
+    "stepSize": 0.05,
+    "minInstancesPerNode": 10,
+    "subsamplingRate": 0.8,
+    "seed": 42,
+    "lossType": "squared",
+    "maxBins": 32,
+}
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -133,6 +144,3 @@ def choose_model(wh: Warehouse, fallback: bool = True) -> tuple[str, PipelineMod
 def fit(train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL) -> PipelineModel:
     return build_pipeline(features, label).fit(train)
 
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
