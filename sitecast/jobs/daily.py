@@ -270,6 +270,10 @@ def close_day(
     stamp = F.lit(clock or now()).cast("timestamp_ntz")
     occ = daily_occupancy(attempts, wh.read("pickup_sites")).withColumn("created_at", stamp)
     written = wh.replace_partitions("site_occupancy", occ)
+    if written == 0 and not wh.read("site_occupancy").filter(F.col("date") == d).isEmpty():
+        # No site deliveries on the day: a partition cannot be replaced by
+        # nothing, so the table is rewritten without the day's old rows.
+        wh.rewrite("site_occupancy", wh.read("site_occupancy").filter(F.col("date") != d))
     new_occ = wh.read("site_occupancy").filter(F.col("date") == d)
     preds = wh.read("fill_predictions").filter(F.col("prediction_date") == d)
     if not preds.isEmpty():

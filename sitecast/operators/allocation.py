@@ -9,7 +9,7 @@ The assignment runs in rounds, all of them Spark jobs: every unplaced parcel
 proposes its best available site, each site accepts the best proposals up to
 its free capacity, loads grow and the rest try again. A site only ever
 fills, so a tier that runs out of space never reopens. Lineage is cut with a
-reliable checkpoint after every round.
+reliable checkpoint of each round's acceptances.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SITE_STATUSES = ("DELIVERED_TO_PUDO", "FAILED_NO_CAPACITY")
 # Salt buckets used to take a site's best proposals without sorting all of
 # a hot site's proposals in one task.
 ACCEPT_SALT_BUCKETS = 64
+# Rounds after which the placed parcels are merged into one checkpoint, so
+# plans stay short however many rounds a day needs.
+CONSOLIDATE_EVERY = 8
 
 
 def parcels_needing_site(attempts: DataFrame, parcels: DataFrame, day: str) -> DataFrame:
@@ -146,6 +149,13 @@ def _accept(proposals: DataFrame) -> DataFrame:
     return second.select("tracking_number", "pudo_id")
 
 
+def _union(spark, parts: list[DataFrame]) -> DataFrame:
+    out = spark.createDataFrame([], "tracking_number string, pudo_id bigint")
+    for part in parts:
+        out = out.unionByName(part)
+    return out
+
+
 def capacity_assignment(need: DataFrame, sites: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """One site per parcel by preference weight, never exceeding capacity.
 
@@ -160,37 +170,32 @@ def capacity_assignment(need: DataFrame, sites: DataFrame, max_rounds: int | Non
     shared_dir(spark)
     site_rows = active_sites(sites).filter(F.col("capacity") > 0)
     parcels = need.select("tracking_number", "lat", "lon").checkpoint()
-    unplaced = parcels
-    placed = spark.createDataFrame([], "tracking_number string, pudo_id bigint")
-    loads = spark.createDataFrame([], "pudo_id bigint, load bigint")
+    placed_parts: list[DataFrame] = []
     rounds = 0
     stopped_early = False
     while True:
         if max_rounds is not None and rounds >= max_rounds:
             stopped_early = True
             break
-        avail = _available(site_rows, loads)
-        cands = tiered_candidates(unplaced, avail)
+        placed = _union(spark, placed_parts)
+        loads = placed.groupBy("pudo_id").agg(F.count("*").alias("load"))
+        unplaced = parcels.join(placed.select("tracking_number"), "tracking_number", "left_anti")
+        cands = tiered_candidates(unplaced, _available(site_rows, loads))
         weighted = cands.withColumn(
             "weight", preference_weight(F.col("distance_km"), F.col("load"), F.col("capacity"), F.col("is_locker"))
         )
-        proposals = (
-            weighted.groupBy("tracking_number")
-            .agg(F.max(F.struct("weight", (-F.col("pudo_id")).alias("neg_id"), "pudo_id", (F.col("capacity") - F.col("load")).alias("free"))).alias("_p"))
-            .select("tracking_number", "_p.weight", "_p.pudo_id", "_p.free")
-        ).checkpoint()
-        if proposals.isEmpty():
-            break
+        best = F.max(F.struct("weight", (-F.col("pudo_id")).alias("neg_id"), "pudo_id", (F.col("capacity") - F.col("load")).alias("free")))
+        proposals = weighted.groupBy("tracking_number").agg(best.alias("_p")).select("tracking_number", "_p.weight", "_p.pudo_id", "_p.free")
+        # Every proposal goes to a site with free capacity, which accepts at
+        # least one: no acceptance means no parcel could propose.
         accepted = _accept(proposals).checkpoint()
-        placed = placed.unionByName(accepted).checkpoint()
-        loads = (
-            loads.unionByName(accepted.groupBy("pudo_id").agg(F.count("*").alias("load")))
-            .groupBy("pudo_id")
-            .agg(F.sum("load").cast("bigint").alias("load"))
-            .checkpoint()
-        )
-        unplaced = unplaced.join(accepted.select("tracking_number"), "tracking_number", "left_anti").checkpoint()
+        if accepted.isEmpty():
+            break
+        placed_parts.append(accepted)
         rounds += 1
+        if len(placed_parts) >= CONSOLIDATE_EVERY:
+            placed_parts = [_union(spark, placed_parts).checkpoint()]
+    placed = _union(spark, placed_parts)
     failed_status = F.lit("UNRESOLVED") if stopped_early else F.lit("FAILED_NO_CAPACITY")
     return parcels.select("tracking_number").join(placed, "tracking_number", "left").select(
         "tracking_number",
