@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.operators import allocation as ops
+from sitecast.session import shared_dir
 from sitecast.sources.tables import read_table
 
 # Business day allocated when none is given.
@@ -13,6 +14,14 @@ DEFAULT_DAY = "2025-06-02"
 
 
 def _need(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """The day's parcels needing a site, materialised once (a reliable
+    checkpoint in the shared folder): every distance tier and every
+    assignment round reads it again."""
+    shared_dir(spark)
+    return _need_plan(spark, data_dir, day).checkpoint()
+
+
+def _need_plan(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     return ops.parcels_needing_site(
         read_table(spark, data_dir, "delivery_attempts", ["tracking_number", "attempt_date", "attempt_number", "delivery_status"]),
         read_table(spark, data_dir, "parcels", ["tracking_number", "created_date", "destination_lat", "destination_lon"]),

@@ -87,9 +87,12 @@ def close_day_stream(
                 .partitionBy("attempt_date", "batch_id")
                 .parquet(received_path)
             )
-            touched = batch.select("attempt_date").distinct()
-            stored = spark.read.schema(RECEIVED_SCHEMA).parquet(received_path)
-            recount = daily_occupancy(stored.join(touched, "attempt_date", "left_semi"), sites)
+            # The dates a batch touches: at most one per day of history. As a
+            # literal list they prune the stored partitions, so a batch reads
+            # only its own dates, never the whole history.
+            touched = [r["attempt_date"] for r in batch.select("attempt_date").distinct().collect()]
+            stored = spark.read.schema(RECEIVED_SCHEMA).parquet(received_path).filter(F.col("attempt_date").isin(touched))
+            recount = daily_occupancy(stored, sites)
             stamp = F.lit(clock or now()).cast("timestamp_ntz")
             wh.replace_partitions("site_occupancy", recount.withColumn("created_at", stamp))
         finally:
