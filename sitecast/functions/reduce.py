@@ -39,9 +39,5 @@ def reduce_occupancy(occupancy: DataFrame, start: str | None = None) -> DataFram
     """
     if start is not None:
         occupancy = occupancy.filter(F.col("date") >= F.lit(start).cast("date"))
-    # Partition by site once: the reduction on (site, date) and every later
-    # per-site window or (site, date) join is then satisfied without another
-    # shuffle. A site holds at most a few rows per day, so no hot group forms.
-    occupancy = occupancy.repartition("pudo_id")
     reduced = latest_per_key(occupancy, ["pudo_id", "date"], ["created_at", "fill_rate", "daily_deliveries"])
     return reduced.select("pudo_id", "date", "daily_deliveries", "fill_rate", "created_at")

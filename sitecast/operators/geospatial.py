@@ -16,19 +16,27 @@ RATIO_EPSILON = 1e-9
 def nearby_sites(sites: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:
     """Per site, the number and total capacity of other sites within the radius.
 
-    One radius self-join feeds both figures. Every site gets a row, with 0
-    when it has no neighbour; active and inactive sites count alike.
+    Sites are first grouped by their exact coordinates (sites sharing a
+    building become one point with a count and a capacity total), and each
+    site is radius-joined to those points; its own point is at distance 0,
+    so the site itself is subtracted afterwards. Many sites at one address
+    therefore never produce pairs of sites, only one pair per site and
+    nearby point. One join feeds both figures; every site gets a row, with
+    0 when it has no neighbour; active and inactive sites count alike.
     """
-    left = sites.select(F.col("pudo_id"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    right = sites.select(
-        F.col("pudo_id").alias("_other"),
-        F.col("latitude").alias("_olat"),
-        F.col("longitude").alias("_olon"),
-        F.col("capacity").alias("_ocap"),
+    points = sites.groupBy(F.col("latitude").alias("_olat"), F.col("longitude").alias("_olon")).agg(
+        F.count("*").alias("_n"), F.sum(F.coalesce("capacity", F.lit(0))).alias("_cap")
     )
-    pairs = radius_join(left, right, radius_m, "_lat", "_lon", "_olat", "_olon", "_dist").filter(F.col("pudo_id") != F.col("_other"))
+    left = sites.select(
+        "pudo_id",
+        F.col("latitude").alias("_lat"),
+        F.col("longitude").alias("_lon"),
+        F.coalesce("capacity", F.lit(0)).alias("_own"),
+    )
+    pairs = radius_join(left, points, radius_m, "_lat", "_lon", "_olat", "_olon", "_dist")
     agg = pairs.groupBy("pudo_id").agg(
-        F.count("*").alias("num_nearby_competing_pudos"), F.sum("_ocap").alias("total_nearby_pudo_capacity")
+        (F.sum("_n") - 1).alias("num_nearby_competing_pudos"),
+        (F.sum("_cap") - F.first("_own")).alias("total_nearby_pudo_capacity"),
     )
     return (
         sites.select("pudo_id")
@@ -45,15 +53,17 @@ def daily_radius_demand(parcels: DataFrame, sites: DataFrame, radius_m: float =
     """Per site and created date, parcels whose destination lies within the radius.
 
     Every parcel row counts for every site in range, not only the nearest.
-    The site side is the one replicated to neighbouring cells; parcels are
-    projected to three columns before the join shuffles them.
+    Parcels are first counted per (date, destination), a map-side
+    pre-aggregation that collapses repeated rows and shared destinations
+    (such as unset (0, 0) coordinates) before anything is shuffled; the site
+    side is the one replicated to neighbouring cells.
     """
-    points = parcels.select(
+    points = parcels.groupBy(
         F.col("created_date").alias("date"), F.col("destination_lat").alias("_plat"), F.col("destination_lon").alias("_plon")
-    )
+    ).agg(F.count("*").alias("_n"))
     targets = sites.select("pudo_id", F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
     pairs = radius_join(points, targets, radius_m, "_plat", "_plon", "_slat", "_slon", "_dist")
-    return pairs.groupBy("pudo_id", "date").agg(F.count("*").alias("daily_parcel_demand"))
+    return pairs.groupBy("pudo_id", "date").agg(F.sum("_n").alias("daily_parcel_demand"))
 
 
 def geospatial_features(demand: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -73,7 +73,6 @@ def training_spine(occupancy: DataFrame, start: str = HISTORY_START) -> DataFram
     return (
         occupancy.filter(F.col("date") >= F.lit(start).cast("date"))
         .select("pudo_id", "date", "fill_rate")
-        .repartition("pudo_id")
         .distinct()
     )
 
