@@ -196,3 +196,21 @@ def test_backfill_only_nulls_unless_overwrite(spark):
     assert approx(kept[2].prediction_error, 0.3)
     over = {r.prediction_id: r for r in daily.with_actuals(preds, occ, overwrite=True).collect()}
     assert over[1].actual_fill_rate == 0.3 and approx(over[1].prediction_error, 0.2)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_buckets_match_unbucketed(spark, strict):
+    # Made-up feature rows spread over several months, some on the same day,
+    # some keys with no features and spine rows before any feature.
+    import random
+
+    rng = random.Random(7)
+    feats = [(k, D("2025-01-01").fromordinal(D("2025-01-01").toordinal() + rng.randrange(200)), float(rng.randrange(5))) for k in range(4) for _ in range(25)]
+    spine = [(k, D("2024-12-01").fromordinal(D("2024-12-01").toordinal() + rng.randrange(260))) for k in range(6) for _ in range(30)]
+    f = spark.createDataFrame(feats, "k bigint, t date, v double")
+    s = spark.createDataFrame(spine, "k bigint, t date")
+    args = dict(keys=["k"], spine_time="t", feature_time="t", feature_cols=["v"], strict=strict, matched_time_col="ft")
+    for days in (1, 7, 32):
+        bucketed = asof_join(s, f, bucket_days=days, **args).collect()
+        whole = asof_join(s, f, bucket_days=None, **args).collect()
+        assert sorted(map(tuple, bucketed), key=str) == sorted(map(tuple, whole), key=str)
