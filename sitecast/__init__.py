@@ -16,7 +16,7 @@ Layout:
 * ``operators``   reusable relational operators (radius join, as-of join,
                   occupancy, time-series windows, allocation)
 * ``plans``       feature views, datasets, monitoring, quality, model, daily jobs
-* ``streaming``   Structured Streaming drivers of the daily jobs
+* ``streaming``   Structured Streaming versions of the daily jobs
 * ``jobs``        runnable entry points taking ``(spark, data_dir)``
 """
 

@@ -66,7 +66,7 @@ def capacity_assignment(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, source tables registered as views under their names)
+# Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the jobs above return, as cross joins with planar distance.
 
 _PLANAR = "sqrt(pow(({lat2} - {lat1}) * 111.0, 2) + pow(({lon2} - {lon1}) * 64.0, 2))"

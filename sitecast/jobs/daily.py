@@ -329,7 +329,7 @@ def feature_view_publish(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, source tables registered as views under their names)
+# Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the read-only jobs above return.
 
 LOAD_STATUS_SQL = """

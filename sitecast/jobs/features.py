@@ -204,7 +204,7 @@ def scoring_features(spark: SparkSession, data_dir: str, date: str = DEFAULT_PRE
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, source tables registered as views under their names)
+# Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the jobs above return. Tests compare each job with its SQL.
 # Written in the naive form (cross joins, ASOF joins, row_number) so they
 # check the distributed plans independently. DuckDB numbers weekdays from

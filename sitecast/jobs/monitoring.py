@@ -66,7 +66,7 @@ def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, source tables registered as views under their names)
+# Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the jobs above return. Tests compare each job with its SQL.
 
 _ACTUALS_CTE = """actuals AS (

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the daily cycle.
+"""Structured Streaming versions of the daily cycle.
 
 Both streams use ``foreachBatch`` with idempotent writes, so a batch that is
 replayed after a failure (Spark's file source and checkpoint give
