@@ -397,3 +397,27 @@ LEFT JOIN causal c ON w.pudo_id = c.pudo_id AND w.date = c.date
 LEFT JOIN nearby n ON w.pudo_id = n.pudo_id
 LEFT JOIN demand d ON w.pudo_id = d.pudo_id AND w.date = d.date
 """
+
+SCORING_FEATURES_SQL = f"""
+WITH {_REDUCED_CTE}, {_HISTORICAL_CTE}, {_NEARBY_CTE}, {_DEMAND_CTE},
+spine AS ({INFERENCE_SPINE_SQL}),
+profile AS (
+    SELECT pudo_id, avg(fill_rate) AS avg_fill_rate_by_dow, stddev_samp(fill_rate) AS stddev_fill_rate_by_dow
+    FROM reduced WHERE dayofweek(date) = dayofweek(DATE '2025-06-28') AND date < DATE '2025-06-28'
+    GROUP BY pudo_id),
+with_hist AS (
+    SELECT s.pudo_id, s.date, h.daily_deliveries, h.fill_rate_7d_avg, h.fill_rate_30d_avg, h.fill_rate_7d_stddev,
+        h.fill_rate_1d_change, h.fill_rate_7d_change, h.is_high_capacity, h.is_over_capacity
+    FROM spine s ASOF LEFT JOIN historical h ON s.pudo_id = h.pudo_id AND s.date > h.updated_at)
+SELECT w.*, {_CALENDAR_COLS.format(d="w.date")},
+    p.avg_fill_rate_by_dow, p.stddev_fill_rate_by_dow,
+    coalesce(n.num_nearby_competing_pudos, 0) AS num_nearby_competing_pudos,
+    coalesce(n.total_nearby_pudo_capacity, 0) AS total_nearby_pudo_capacity,
+    coalesce(d.daily_parcel_demand, 0) AS daily_parcel_demand,
+    CASE WHEN d.daily_parcel_demand IS NULL THEN 0.0
+        ELSE d.daily_parcel_demand / (coalesce(n.total_nearby_pudo_capacity, 0) + 1e-9) END AS demand_capacity_ratio
+FROM with_hist w
+LEFT JOIN profile p ON w.pudo_id = p.pudo_id
+LEFT JOIN nearby n ON w.pudo_id = n.pudo_id
+LEFT JOIN demand d ON w.pudo_id = d.pudo_id AND w.date = d.date
+"""
