@@ -199,7 +199,11 @@ def scoring_features(spark: SparkSession, data_dir: str, date: str = DEFAULT_PRE
     """Leak-free features of every site for one prediction date."""
     sites = _sites(spark, data_dir)
     return plans.leak_free_dataset(
-        plans.inference_spine(sites, date), sites, _parcels(spark, data_dir), read_table(spark, data_dir, "site_occupancy")
+        plans.inference_spine(sites, date),
+        sites,
+        _parcels(spark, data_dir),
+        read_table(spark, data_dir, "site_occupancy"),
+        score_date=date,
     )
 
 

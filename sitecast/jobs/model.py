@@ -103,7 +103,7 @@ def score_date(wh: Warehouse, src, day: str, fallback: bool = True) -> tuple[str
     spark = wh.spark
     version, model = mdl.choose_model(wh, fallback)
     sites, parcels, occ = _tables(spark, src)
-    features = leak_free_dataset(inference_spine(sites, day), sites, parcels, occ)
+    features = leak_free_dataset(inference_spine(sites, day), sites, parcels, occ, score_date=day)
     return version, mdl.predict(model, features).select("pudo_id", "date", "prediction")
 
 

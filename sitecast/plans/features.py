@@ -139,13 +139,26 @@ def inference_dataset(sites: DataFrame, date: str, views: FeatureViews) -> DataF
     return training_dataset(inference_spine(sites, date), views)
 
 
-def leak_free_dataset(spine: DataFrame, sites: DataFrame, parcels: DataFrame, occupancy: DataFrame, start: str = HISTORY_START) -> DataFrame:
+def leak_free_dataset(
+    spine: DataFrame,
+    sites: DataFrame,
+    parcels: DataFrame,
+    occupancy: DataFrame,
+    start: str = HISTORY_START,
+    score_date: str | None = None,
+) -> DataFrame:
     """Spine rows with features known before each row's date.
 
     ``spine`` holds ``pudo_id`` and ``date`` and any other columns (a label),
     which are passed through. Changing occupancy on or after a date never
-    changes that date's features.
+    changes that date's features. When every spine row has one date,
+    ``score_date`` names it: only that day's parcels and earlier occupancy
+    are read, and both filters reach the Parquet scans.
     """
+    if score_date is not None:
+        day = F.lit(score_date).cast("date")
+        parcels = parcels.filter(F.col("created_date") == day)
+        occupancy = occupancy.filter(F.col("date") < day)
     reduced = reduce_occupancy(occupancy, start)
     hist = historical_features(reduced)
     with_hist = asof_join(spine, hist, ["pudo_id"], "date", "updated_at", HISTORICAL_COLUMNS, strict=True)
