@@ -51,7 +51,13 @@ def parcels_needing_site(attempts: DataFrame, parcels: DataFrame, day: str) -> D
         .select("tracking_number", F.date_sub(d, (F.col("attempt_number") - 1).cast("int")).alias("created_date"))
         .distinct()
     )
-    dest = parcels.select("tracking_number", "created_date", "destination_lat", "destination_lon")
+    # The creation dates these parcels can have: one per distinct attempt
+    # number on the day, a handful of values. As a literal list they reach
+    # the parcel scan, which then reads only those days.
+    created = [r["created_date"] for r in need.select("created_date").distinct().collect()]
+    dest = parcels.filter(F.col("created_date").isin(created)).select(
+        "tracking_number", "created_date", "destination_lat", "destination_lon"
+    )
     return (
         need.join(dest, ["tracking_number", "created_date"], "inner")
         .groupBy("tracking_number")
