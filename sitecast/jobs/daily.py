@@ -347,3 +347,50 @@ WITH pending AS (
     WHERE phase = 'morning' AND NOT EXISTS (SELECT 1 FROM fill_predictions p WHERE p.prediction_date = l.simulation_date))
 SELECT simulation_date, simulation_date = (SELECT min(simulation_date) FROM pending) AS is_earliest FROM pending
 """
+
+
+# Expected-result SQL of the jobs that write: what each returns, stated over
+# the source tables they start from.
+
+_SIX_TABLES = ("pickup_sites", "parcels", "delivery_attempts", "site_occupancy", "fill_predictions", "load_log")
+
+INITIAL_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_expected, count(*) AS rows_loaded, count(*) > 0 AS ok FROM {t}" for t in _SIX_TABLES
+)
+
+CSV_EXPORT_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM {t}" for t in _SIX_TABLES)
+
+DATASET_SNAPSHOT_SQL = "SELECT DISTINCT pudo_id, date, fill_rate FROM site_occupancy WHERE date >= DATE '2024-07-01'"
+
+CLOSE_DAY_SQL = """
+SELECT a.pudo_id, a.attempt_date AS date, count(DISTINCT a.attempt_id) AS daily_deliveries,
+    CASE WHEN s.capacity <> 0 THEN CAST(count(DISTINCT a.attempt_id) AS DOUBLE) / s.capacity END AS fill_rate
+FROM delivery_attempts a JOIN pickup_sites s ON a.pudo_id = s.pudo_id
+WHERE a.delivery_status = 'DELIVERED_TO_PUDO'
+  AND a.attempt_date = (SELECT max(simulation_date) FROM load_log WHERE phase = 'morning')
+GROUP BY a.pudo_id, a.attempt_date, s.capacity
+"""
+
+BACKFILL_ACTUALS_SQL = """
+WITH actuals AS (
+    SELECT pudo_id, date, fill_rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY pudo_id, date ORDER BY created_at DESC NULLS LAST, fill_rate DESC) AS rn
+        FROM site_occupancy) WHERE rn = 1)
+SELECT p.prediction_id, p.pudo_id, p.prediction_date, p.predicted_fill_rate, p.model_version, p.prediction_timestamp,
+    CASE WHEN a.fill_rate IS NOT NULL AND p.actual_fill_rate IS NULL THEN a.fill_rate ELSE p.actual_fill_rate END AS actual_fill_rate,
+    CASE WHEN a.fill_rate IS NOT NULL AND p.actual_fill_rate IS NULL THEN p.predicted_fill_rate - a.fill_rate
+        ELSE p.prediction_error END AS prediction_error
+FROM fill_predictions p LEFT JOIN actuals a ON p.pudo_id = a.pudo_id AND p.prediction_date = a.date
+"""
+
+_LOGGED = "(SELECT DISTINCT simulation_date FROM load_log)"
+
+ROLLBACK_DAYS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS table_name, count(*) AS rows_before,
+    count(*) FILTER (WHERE {c} IN {_LOGGED}) AS rows_deleted,
+    count(*) FILTER (WHERE {c} IS NULL OR {c} NOT IN {_LOGGED}) AS rows_after FROM {t}"""
+        for t, c in (("parcels", "created_date"), ("delivery_attempts", "attempt_date"), ("site_occupancy", "date"))
+    ]
+    + [f"SELECT '{t}' AS table_name, count(*) AS rows_before, count(*) AS rows_deleted, CAST(0 AS BIGINT) AS rows_after FROM {t}" for t in ("fill_predictions", "load_log")]
+)

@@ -144,3 +144,6 @@ METRICS_SUMMARY_SQL = f"""
 SELECT count(DISTINCT prediction_date) AS days_evaluated, avg(mean_absolute_error) AS avg_mae, avg(rmse) AS avg_rmse
 FROM ({INFERENCE_METRICS_SQL})
 """
+
+# evaluate_day returns the metrics row of evaluation_metrics before it writes actuals back.
+EVALUATE_DAY_SQL = EVALUATION_METRICS_SQL

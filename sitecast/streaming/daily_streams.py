@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitecast.jobs.daily import now
+from sitecast.jobs.features import DAILY_OCCUPANCY_SQL
 from sitecast.jobs.model import PREDICTION_COLUMNS, SCORING_TABLES, score_day
 from sitecast.operators.occupancy import daily_occupancy
 from sitecast.plans.daily import MORNING
@@ -147,4 +148,8 @@ def score_stream(
     )
 
 
-__all__ = ["close_day_stream", "score_stream", "PREDICTION_COLUMNS"]
+# Expected-result SQL of the occupancy stream: after all input, the same rows
+# as the batch computation over the whole attempts table.
+CLOSE_DAY_STREAM_SQL = DAILY_OCCUPANCY_SQL
+
+__all__ = ["close_day_stream", "score_stream", "PREDICTION_COLUMNS", "CLOSE_DAY_STREAM_SQL"]

@@ -231,3 +231,29 @@ def test_leak_free_features_ignore_later_rows(spark, odd, tmp_path):
     before = features.leak_free_training_dataset(spark, odd).filter(F.col("date") <= cut).drop("fill_rate").distinct()
     after = features.leak_free_training_dataset(spark, src).filter(F.col("date") <= cut).drop("fill_rate").distinct()
     assert_same_rows(before.collect(), after.collect())
+
+
+WRITING_JOBS = {
+    "initial_load": (lambda spark, d, wh: daily.initial_load(spark, d, wh), "INITIAL_LOAD_SQL"),
+    "csv_export": (lambda spark, d, wh: daily.csv_export(spark, d, wh + "-csv"), "CSV_EXPORT_SQL"),
+    "dataset_snapshot": (lambda spark, d, wh: daily.dataset_snapshot(spark, d, wh), "DATASET_SNAPSHOT_SQL"),
+    "close_day": (lambda spark, d, wh: daily.close_day(spark, d, wh, clock=CLOCK), "CLOSE_DAY_SQL"),
+    "backfill_actuals": (lambda spark, d, wh: daily.backfill_actuals(spark, d, wh), "BACKFILL_ACTUALS_SQL"),
+    "rollback_days": (lambda spark, d, wh: daily.rollback_days(spark, d, wh), "ROLLBACK_DAYS_SQL"),
+    "evaluate_day": (lambda spark, d, wh: daily.evaluate_day(spark, d, wh), "EVALUATE_DAY_SQL"),
+    "close_day_stream": (lambda spark, d, wh: close_day_stream(spark, d, wh), "CLOSE_DAY_STREAM_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_JOBS))
+def test_writing_job_matches_sql(spark, odd, tmp_path, name):
+    from sitecast.jobs import monitoring
+    from sitecast.streaming import daily_streams
+    from tests.conftest import duck
+
+    job, const = WRITING_JOBS[name]
+    sql = next(getattr(m, const) for m in (daily, monitoring, daily_streams) if hasattr(m, const))
+    got = job(spark, odd, store(tmp_path))
+    rel = duck(odd).execute(sql)
+    assert got.columns == [d[0] for d in rel.description]
+    assert_same_rows(got.collect(), rel.fetchall(), got.columns)
