@@ -32,12 +32,14 @@ MISSING = -1.0
 # Highest test mean squared error at which a model is promoted.
 PROMOTION_MSE = 0.7
 # Boosting settings: shallow, regularised trees (at least 10 rows per leaf,
-# 80% row subsampling, small steps) and a fixed seed. Chosen on held-out
-# error: deeper trees overfit the small early history of a site.
+# 80% row subsampling) and a fixed seed. Chosen on held-out error at every
+# data size tried: deeper trees overfit the small early history of a site,
+# and depth 2 with 40 steps of 0.1 matched depth 3 with 60 steps of 0.05 in
+# about half the training time.
 GBT_PARAMS = {
-    "maxDepth": 3,
-    "maxIter": 60,
-    "stepSize": 0.05,
+    "maxDepth": 2,
+    "maxIter": 40,
+    "stepSize": 0.1,
     "minInstancesPerNode": 10,
     "subsamplingRate": 0.8,
     "seed": 42,
