@@ -3,8 +3,8 @@
     spark-submit -m sitecast JOB DATA_DIR [--store DIR] [--out PATH] [--show N]
     python -m sitecast daily_occupancy /data/landing --out /data/reports/occupancy
 
-The job's result is written as Parquet to ``--out`` or printed (``--show``
-rows, default 20). Jobs that write to a warehouse take ``--store``.
+The job's result is written as Parquet to ``--out`` (which must not exist
+yet) or printed (``--show`` rows, default 20). Jobs that write to a warehouse take ``--store``.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, f"sitecast-{args.job}")
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

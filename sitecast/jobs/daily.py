@@ -110,7 +110,8 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Nulls are empty fields and empty strings are quoted, text with
     separators, quotes or line breaks is quoted, surrounding white space is
     kept and timestamps keep their microseconds, so reading back with
-    :func:`read_csv_export` gives the original rows.
+    :func:`read_csv_export` gives the original rows. An existing folder is
+    never replaced: the export fails instead.
     """
     out_dir = out_dir or new_run_dir(spark, "csv")
     counts = []
@@ -118,7 +119,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         obs = Observation(f"csv_{name}")
         df = read_table(spark, data_dir, name).observe(obs, F.count(F.lit(1)).alias("rows"))
         (
-            df.write.mode("overwrite")
+            df.write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
