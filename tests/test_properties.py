@@ -143,3 +143,26 @@ def test_radius_join_plan_has_no_cartesian_product(spark):
     s = spark.createDataFrame([(1, 52.5, 13.4)], "sid int, slat double, slon double")
     plan = radius_join(p, s, 1000.0, "plat", "plon", "slat", "slon")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_capacity_assignment_with_a_hot_site(spark):
+    rng = random.Random(11)
+    # Made-up crowd: 300 parcels around one spot next to a small site, a few
+    # more sites further out, one beyond every tier.
+    parcels = {f"H{i:04d}": (47.0 + rng.uniform(-0.002, 0.002), 5.5 + rng.uniform(-0.003, 0.003)) for i in range(300)}
+    sites = [
+        {"id": 1, "lat": 47.0, "lon": 5.5, "capacity": 40, "active": True, "locker": True},
+        {"id": 2, "lat": 47.03, "lon": 5.52, "capacity": 25, "active": True, "locker": False},
+        {"id": 3, "lat": 47.07, "lon": 5.45, "capacity": 60, "active": True, "locker": False},
+        {"id": 4, "lat": 47.3, "lon": 5.9, "capacity": 100, "active": True, "locker": False},
+        {"id": 5, "lat": 49.5, "lon": 9.5, "capacity": 500, "active": True, "locker": False},
+    ]
+    need = spark.createDataFrame([(k, la, lo) for k, (la, lo) in parcels.items()], "tracking_number string, lat double, lon double")
+    site_df = spark.createDataFrame(
+        [(s["id"], "LOCKER" if s["locker"] else "SHOP", s["lat"], s["lon"], s["capacity"], s["active"]) for s in sites],
+        "pudo_id bigint, pudo_type string, latitude double, longitude double, capacity bigint, is_active boolean",
+    )
+    got = {r.tracking_number: r.pudo_id for r in allocation.capacity_assignment(need, site_df).collect()}
+    expected = brute_force_assignment(parcels, sites)
+    assert got == {k: expected.get(k) for k in parcels}
+    assert sum(1 for v in got.values() if v == 1) == 40
