@@ -98,8 +98,9 @@ def evaluate_model(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return spark.createDataFrame(rows, "split string, rows bigint, mse double, decision string")
 
 
-def score_date(wh: Warehouse, src, day: str, fallback: bool = True) -> tuple[str, DataFrame]:
-    """Model version and clipped scores of every site for ``day``."""
+def score_date(wh: Warehouse, src, day: str | list[str], fallback: bool = True) -> tuple[str, DataFrame]:
+    """Model version and clipped scores of every site for ``day`` (or for
+    each of several days, in one pass)."""
     spark = wh.spark
     version, model = mdl.choose_model(wh, fallback)
     sites, parcels, occ = _tables(spark, src)
@@ -124,19 +125,30 @@ SCORING_TABLES = ("pickup_sites", "parcels", "site_occupancy", "fill_predictions
 PREDICTION_COLUMNS = ["prediction_id", "pudo_id", "prediction_date", "predicted_fill_rate", "model_version"]
 
 
-def score_day(wh: Warehouse, day: str, clock: datetime | None = None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Score ``day`` with the promoted model and append the predictions."""
-    version, scores = score_date(wh, wh, day, fallback=False)
-    records = daily_plans.prediction_records(scores, day, version, clock or now())
+def promoted_version(wh: Warehouse) -> str:
+    """Version of the model daily scoring uses (the newest promoted one)."""
+    return mdl.choose_model(wh, fallback=False)[0]
+
+
+def score_days(wh: Warehouse, days: list[str], clock: datetime | None = None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Score every site for each of ``days`` with the promoted model in one
+    pass and append the predictions; returns the appended rows."""
+    version, scores = score_date(wh, wh, list(days), fallback=False)
+    records = daily_plans.prediction_records(scores, None, version, clock or now())
     wh.append("fill_predictions", records)
     appended = wh.read("fill_predictions").filter(
-        (F.col("prediction_date") == F.lit(day).cast("date")) & (F.col("model_version") == version)
+        F.col("prediction_date").isin([F.lit(d).cast("date") for d in days]) & (F.col("model_version") == version)
     )
     alerts = appended.filter(F.col("predicted_fill_rate") > threshold).count()
-    log.info("scored %s with %s: %d predictions above %.2f", day, version, alerts, threshold)
+    log.info("scored %s with %s: %d predictions above %.2f", ", ".join(days), version, alerts, threshold)
     return appended.select(*PREDICTION_COLUMNS)
 
 
+def score_day(wh: Warehouse, day: str, clock: datetime | None = None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Score ``day`` with the promoted model and append the predictions."""
+    return score_days(wh, [day], clock, threshold)
+
+
 def score_pending(
     spark: SparkSession, data_dir: str, store_dir: str, day: str | None = None, clock: datetime | None = None
 ) -> DataFrame:

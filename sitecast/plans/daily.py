@@ -71,9 +71,10 @@ def prediction_id(pudo_id: Column, date: Column, version: Column) -> Column:
     return F.xxhash64(pudo_id, date, version)
 
 
-def prediction_records(scores: DataFrame, date: str, version: str, clock) -> DataFrame:
-    """Shape ``scores`` (``pudo_id``, ``prediction``) into prediction rows."""
-    d = F.lit(date).cast("date")
+def prediction_records(scores: DataFrame, date: str | None, version: str, clock) -> DataFrame:
+    """Shape ``scores`` (``pudo_id``, ``prediction``) into prediction rows for
+    ``date``, or, with ``date`` None, for each row's own ``date`` column."""
+    d = F.lit(date).cast("date") if date is not None else F.col("date")
     v = F.lit(version)
     return scores.select(
         prediction_id(F.col("pudo_id"), d, v).alias("prediction_id"),

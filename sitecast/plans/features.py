@@ -15,6 +15,7 @@ Two ways of attaching features to a spine of (site, date) rows:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -77,9 +78,12 @@ def training_spine(occupancy: DataFrame, start: str = HISTORY_START) -> DataFram
     )
 
 
-def inference_spine(sites: DataFrame, date: str) -> DataFrame:
-    """Every site, active or not, paired with the prediction date."""
-    return sites.select("pudo_id", F.lit(date).cast("date").alias("date"))
+def inference_spine(sites: DataFrame, date: str | Sequence[str]) -> DataFrame:
+    """Every site, active or not, paired with the prediction date (or with
+    each of several dates: a short, known list)."""
+    if isinstance(date, str):
+        return sites.select("pudo_id", F.lit(date).cast("date").alias("date"))
+    return sites.select("pudo_id", F.explode(F.array(*[F.lit(d).cast("date") for d in date])).alias("date"))
 
 
 def split_bounds(
@@ -145,20 +149,21 @@ def leak_free_dataset(
     parcels: DataFrame,
     occupancy: DataFrame,
     start: str = HISTORY_START,
-    score_date: str | None = None,
+    score_date: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Spine rows with features known before each row's date.
 
     ``spine`` holds ``pudo_id`` and ``date`` and any other columns (a label),
     which are passed through. Changing occupancy on or after a date never
-    changes that date's features. When every spine row has one date,
-    ``score_date`` names it: only that day's parcels and earlier occupancy
-    are read, and both filters reach the Parquet scans.
+    changes that date's features. When the spine holds only known dates,
+    ``score_date`` names them (one date or a list): only those days' parcels
+    and occupancy before the last of them are read, and both filters reach
+    the Parquet scans.
     """
     if score_date is not None:
-        day = F.lit(score_date).cast("date")
-        parcels = parcels.filter(F.col("created_date") == day)
-        occupancy = occupancy.filter(F.col("date") < day)
+        days = [score_date] if isinstance(score_date, str) else list(score_date)
+        parcels = parcels.filter(F.col("created_date").isin([F.lit(d).cast("date") for d in days]))
+        occupancy = occupancy.filter(F.col("date") < F.lit(max(days)).cast("date"))
     reduced = reduce_occupancy(occupancy, start)
     hist = historical_features(reduced)
     with_hist = asof_join(spine, hist, ["pudo_id"], "date", "updated_at", HISTORICAL_COLUMNS, strict=True)

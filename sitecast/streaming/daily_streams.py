@@ -11,8 +11,8 @@ at-least-once delivery to ``foreachBatch``) leaves the same state:
   partition replaced. Late rows therefore just touch their own date again;
   no watermark is needed, and the state lives in the date partitions.
 * :func:`score_stream` follows the load log and scores every morning date
-  that has no predictions yet; a date scored before a restart already has
-  predictions and is skipped.
+  that has no predictions yet, all dates of a batch in one pass; a date
+  scored before a restart already has predictions and is skipped.
 
 Source progress is kept in the checkpoint folder. Runs use
 ``trigger(availableNow=True)``: process what has arrived, then stop.
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from sitecast.jobs.daily import now
 from sitecast.jobs.features import DAILY_OCCUPANCY_SQL
-from sitecast.jobs.model import PREDICTION_COLUMNS, SCORING_TABLES, score_day
+from sitecast.jobs.model import PREDICTION_COLUMNS, SCORING_TABLES, promoted_version, score_days
 from sitecast.operators.occupancy import daily_occupancy
 from sitecast.plans.daily import MORNING
 from sitecast.schemas import DELIVERY_ATTEMPTS, LOAD_LOG
@@ -129,13 +129,18 @@ def score_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         mornings = batch.filter(F.col("phase") == MORNING).select("simulation_date").distinct()
         done = wh.read("fill_predictions").select(F.col("prediction_date").alias("simulation_date"))
-        pending = mornings.join(done, "simulation_date", "left_anti").orderBy("simulation_date")
+        pending = mornings.join(done, "simulation_date", "left_anti")
         # The dates of one batch of log rows: at most one per log row.
-        for row in pending.collect():
-            day = str(row["simulation_date"])
-            appended = score_day(wh, day)
-            version = appended.select("model_version").first()["model_version"]
-            spark.createDataFrame([(row["simulation_date"], version, now())], SCORED_SCHEMA).write.mode("append").parquet(scored_path)
+        days = sorted(r["simulation_date"] for r in pending.collect())
+        if not days:
+            return
+        # The marker goes first: if the job stops before the predictions are
+        # written, the replay finds the dates still unscored and scores them
+        # with the same model, so the stream's result never misses them.
+        version = promoted_version(wh)
+        marks = [(d, version, now()) for d in days]
+        spark.createDataFrame(marks, SCORED_SCHEMA).write.mode("append").parquet(scored_path)
+        score_days(wh, [str(d) for d in days])
 
     _run_available(log_rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), "score_stream")
     if not path_exists(spark, scored_path):
