@@ -22,7 +22,6 @@ empty table gives no rows.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -46,26 +45,26 @@ COUNTED_CHARS = 12_000_000
 
 # Every word is followed by a space. A line break, followed by a space too, is
 # the word that ends a text.
-END = "\n"
+END = b"\n"
 START_STATE = " \n "
-WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 # Keys of the counts: a word is its own key, an n-gram follows a space.
 GRAM = " "
 
 
-def read_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in order, each text's last being its end, and where each text starts."""
-    split = [WORDS(text.encode().translate(LOWER).decode()) + [END] for text in texts]
-    words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-    return words, np.cumsum([0] + [len(words) for words in split[:-1]])
+def read_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray, str]:
+    """The words of all texts in order, each text's last being its end; where
+    each text starts; and all words as one line."""
+    split = [text.encode().translate(LOWER).split() + [END] for text in texts]  # bytes are split at ASCII white space
+    words = list(chain.from_iterable(split))
+    starts = np.cumsum([0] + [len(words) for words in split[:-1]])
+    return pa.array(words, pa.binary()).cast(pa.string()).dictionary_encode(), starts, b" ".join(words).decode()
 
 
-def count_grams(words: pa.DictionaryArray) -> dict[str, int]:
-    """Counts of all n-grams of up to ``ORDER`` characters, read across words."""
-    spelled = map(words.dictionary.to_pylist().__getitem__, words.indices.to_numpy().tolist())
-    text = START_STATE.rjust(ORDER - 1) + " ".join(spelled) + " "
+def count_grams(text: str) -> dict[str, int]:
+    """Counts of all n-grams of up to ``ORDER`` characters in a line of words."""
+    text = START_STATE.rjust(ORDER - 1) + text + " "
     line = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     letters = np.unique(line)
     place = np.zeros(int(letters[-1]) + 1, np.int64)
@@ -144,8 +143,8 @@ def count_keys(texts: DataFrame) -> DataFrame:
         for batch in batches:
             found = batch.column(0).to_pylist()
             for start, end in groups_of_texts(found, COUNTED_CHARS):
-                words, _ = read_words(found[start:end])
-                grams = count_grams(words)
+                words, _, line = read_words(found[start:end])
+                grams = count_grams(line)
                 keys = pa.concat_arrays([words.dictionary, pa.array([GRAM + gram for gram in grams], pa.string())])
                 times = np.concatenate([np.bincount(words.indices.to_numpy()), np.fromiter(grams.values(), np.int64, len(grams))])
                 yield pa.RecordBatch.from_arrays([keys, pa.array(times, pa.int64())], names=["key", "n"])
@@ -179,8 +178,8 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
     dealt = docs.withColumns({"_text": text_of(column), "_block": block})
 
     def held_keys(table: pa.Table) -> pa.Table:
-        words, _ = read_words(table["_text"].to_pylist())
-        grams = count_grams(words)
+        words, _, line = read_words(table["_text"].to_pylist())
+        grams = count_grams(line)
         grams = pa.array([GRAM + gram for gram in {gram[:-1] for gram in grams}.union(grams)], pa.string())
         keys = pa.concat_arrays([words.dictionary, grams])
         return pa.table({"block": pa.repeat(table["_block"][0], len(keys)), "key": keys})
@@ -189,7 +188,7 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
         keys, *counts = (known[c].to_pylist() for c in ("key", "n", "total", "types"))
         grams = {key[1:]: of for key, *of in zip(keys, *counts) if key.startswith(GRAM)}
         often = {key: n for key, n in zip(keys, counts[0]) if not key.startswith(GRAM)}
-        words, starts = read_words(texts["_text"].to_pylist())
+        words, starts, _ = read_words(texts["_text"].to_pylist())
         word = words.indices.to_numpy()
         seen = np.array([often.get(w, 0) for w in words.dictionary.to_pylist()])
         by_token = [np.ones(len(word), np.int64), seen[word] > 0, np.log10((seen + 1) / (tokens + types + 1))[word]]
