@@ -119,7 +119,7 @@ def smallest_members(linked: np.ndarray) -> np.ndarray:
         first = lower
 
 
-def verified_links(nodes: DataFrame, similarity: float) -> DataFrame:
+def verified_links(nodes: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """(node, partner, n_links) from nodes that share a key of a tree.
 
     A partner is a node of the same class; ``n_links`` counts the rows linked
@@ -135,7 +135,7 @@ def verified_links(nodes: DataFrame, similarity: float) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     against = F.expr("transform(sequence(0, blocks - 1), other -> named_struct('low', least(block, other), 'high', greatest(block, other)))")
     places = keyed.join(buckets, ["tree", "key"]).withColumn("block", block).select("node", "tree", "key", "block", F.explode(against).alias("pair"))
-    members = places.join(nodes.select("node", "keys", "shingles", "copies"), "node")
+    members = places.join(nodes.select("node", "keys", "copies").join(shingles, "node"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         found = []
@@ -210,7 +210,7 @@ def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str =
 
     texts = rows.join(candidates.select("node", F.col("id").alias("id_")), "node").where("id <=> id_").groupBy("node").agg(F.first("text").alias("text"))
     shingles = with_computed(texts, "text", T.StructType().add("shingles", "binary"), sets).select("node", "shingles")
-    links = verified_links(candidates.join(shingles, "node"), similarity).groupBy("node", "partner").agg(F.sum("n_links").alias("n_links")).checkpoint()
+    links = verified_links(candidates, shingles, similarity).groupBy("node", "partner").agg(F.sum("n_links").alias("n_links")).checkpoint()
     parts = connected_parts(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("others"))
 
