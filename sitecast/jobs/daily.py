@@ -8,6 +8,8 @@ landing folder with any table it does not have yet.
 
 from __future__ import annotations
 
+import re
+from dataclasses import fields
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,12 +18,12 @@ from pyspark.sql import types as T
 
 from sitecast.operators.occupancy import daily_occupancy
 from sitecast.plans import daily as plans
-from sitecast.plans.features import build_feature_views, training_spine
+from sitecast.plans.features import FeatureViews, build_feature_views, training_dataset, training_spine
 from sitecast.plans.monitoring import evaluation_metrics
 from sitecast.schemas import DATE_PARTITION, LOAD_LOG, TABLES
 from sitecast.session import new_run_dir
 from sitecast.sources.tables import read_table
-from sitecast.sources.warehouse import Warehouse, path_exists
+from sitecast.sources.warehouse import Warehouse, children, path_exists
 
 SUCCESS = "SUCCESS"
 
@@ -108,7 +110,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write every source table as header-led CSV, one folder per table.
 
     Nulls are empty fields and empty strings are quoted, text with
-    separators, quotes or line breaks is quoted, surrounding white space is
+    separators, quotes or line breaks is quoted, quotes are doubled, surrounding white space is
     kept and timestamps keep their microseconds, so reading back with
     :func:`read_csv_export` gives the original rows. An existing folder is
     never replaced: the export fails instead.
@@ -122,6 +124,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             df.write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
@@ -141,6 +144,8 @@ def read_csv_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         spark.read.schema(TABLES[name])
         .option("header", True)
         .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
@@ -157,10 +162,10 @@ def dataset_version(spark: SparkSession, data_dir: str, source_table: str = "sit
 
 
 def snapshot(wh: Warehouse, name: str, version: str, source: DataFrame) -> DataFrame:
-    """Read dataset (name, version) if it exists, else write ``source`` once."""
+    """Read dataset (name, version) if it was written completely, else write ``source``."""
     path = wh.path("datasets", name, version)
     if not path_exists(wh.spark, path):
-        source.write.mode("ignore").parquet(path)
+        source.write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
 
 
@@ -176,13 +181,16 @@ def dataset_snapshot(
 def backfill_actuals(spark: SparkSession, data_dir: str, store_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write actuals and errors into stored predictions from occupancy.
 
-    Only prediction dates with a matching occupancy row are rewritten.
+    Only prediction dates with something to fill in are rewritten: a matching
+    occupancy row for a prediction without an actual, or, with ``overwrite``,
+    for any.
     Returns the whole predictions table afterwards.
     """
     wh = Warehouse.open(spark, store_dir, seed_dir=data_dir, tables=("fill_predictions", "site_occupancy"))
     preds = wh.read("fill_predictions")
     occ = wh.read("site_occupancy")
-    touched = preds.select("pudo_id", "prediction_date").join(
+    to_fill = preds if overwrite else preds.filter(F.col("actual_fill_rate").isNull())
+    touched = to_fill.select("pudo_id", "prediction_date").join(
         occ.select("pudo_id", F.col("date").alias("prediction_date")), ["pudo_id", "prediction_date"], "left_semi"
     ).select("prediction_date").distinct()
     affected = preds.join(touched, "prediction_date", "left_semi")
@@ -195,14 +203,13 @@ def rollback_days(spark: SparkSession, data_dir: str, store_dir: str | None = No
     the predictions and the load log. Returns counts per table."""
     wh = Warehouse.open(spark, store_dir, seed_dir=data_dir, tables=("parcels", "delivery_attempts", "site_occupancy", "fill_predictions", "load_log"))
     # One row per logged date: bounded by the days the log covers.
-    logged = wh.read("load_log").select(F.col("simulation_date").alias("_day")).distinct()
+    logged = [str(row[0]) for row in wh.read("load_log").select("simulation_date").distinct().collect()]
     results = []
     for name in ("parcels", "delivery_attempts", "site_occupancy"):
         table = wh.read(name)
         before = table.count()
-        date_col = DATE_PARTITION[name]
-        remaining = table.join(F.broadcast(logged), F.col(date_col) == F.col("_day"), "left_anti")
-        after = wh.rewrite(name, remaining)
+        wh.empty_days(name, logged)
+        after = wh.read(name).count()
         results.append((name, before, before - after, after))
     for name in ("fill_predictions", "load_log"):
         table = wh.read(name)
@@ -240,8 +247,8 @@ def morning_load(
     d = _lit_date(day)
     parcels = read_table(spark, data_dir, "parcels").filter(F.col("created_date") == d)
     attempts = read_table(spark, data_dir, "delivery_attempts").filter(F.col("attempt_date") == d)
-    n_parcels = wh.replace_partitions("parcels", parcels)
-    n_attempts = wh.replace_partitions("delivery_attempts", attempts)
+    n_parcels = wh.replace_day("parcels", parcels, day)
+    n_attempts = wh.replace_day("delivery_attempts", attempts, day)
     log_id = append_log(wh, day, plans.MORNING, n_parcels + n_attempts, clock or now())
     return spark.createDataFrame(
         [(datetime.strptime(day, "%Y-%m-%d").date(), n_parcels, n_attempts, n_parcels + n_attempts, log_id)],
@@ -260,7 +267,8 @@ def close_day(
 
     Recomputes the day's occupancy from all its stored attempts, replaces
     that date's occupancy, fills actuals into the day's predictions where
-    still null and logs an evening run. Re-running leaves the same state.
+    still null and logs an evening run. Re-running leaves the same occupancy
+    and predictions, and adds another log row.
     """
     wh = Warehouse.open(spark, store_dir, seed_dir=data_dir, tables=("pickup_sites", "delivery_attempts", "site_occupancy", "fill_predictions", "load_log"))
     day = str(day or _last_morning(wh))
@@ -270,11 +278,7 @@ def close_day(
         raise RuntimeError(f"no delivery attempts stored for {day}")
     stamp = F.lit(clock or now()).cast("timestamp_ntz")
     occ = daily_occupancy(attempts, wh.read("pickup_sites")).withColumn("created_at", stamp)
-    written = wh.replace_partitions("site_occupancy", occ)
-    if written == 0 and not wh.read("site_occupancy").filter(F.col("date") == d).isEmpty():
-        # No site deliveries on the day: a partition cannot be replaced by
-        # nothing, so the table is rewritten without the day's old rows.
-        wh.rewrite("site_occupancy", wh.read("site_occupancy").filter(F.col("date") != d))
+    written = wh.replace_day("site_occupancy", occ, day)
     new_occ = wh.read("site_occupancy").filter(F.col("date") == d)
     preds = wh.read("fill_predictions").filter(F.col("prediction_date") == d)
     if not preds.isEmpty():
@@ -329,6 +333,37 @@ def feature_view_publish(
     )
 
 
+def newest_version(versions: list[str]) -> str:
+    """The newest version, numbers inside compared as numbers (1.10 after 1.9)."""
+    return max(versions, key=lambda v: [(part.isdigit(), int(part) if part.isdigit() else 0, part) for part in re.split(r"(\d+)", v)])
+
+
+def published_training_dataset(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pins: dict[str, str] | None = None
+) -> DataFrame:
+    """Training set from published feature views, so a model can be retrained on
+    unchanged features.
+
+    ``pins`` names a version per view; others are read in their newest one. A
+    missing view or version is an error. A store without any view is filled
+    from the tables first.
+    """
+    wh = Warehouse.open(spark, store_dir)
+    names = [field.name for field in fields(FeatureViews)]
+    published = {name: children(spark, wh.path("features", f"{name}_features")) for name in names}
+    if not any(published.values()):
+        feature_view_publish(spark, data_dir, "1.0", wh.root)
+        published = dict.fromkeys(names, ["1.0"])
+    views = {}
+    for name, versions in published.items():
+        view = f"{name}_features"
+        version = (pins or {}).get(view) or (newest_version(versions) if versions else None)
+        if version not in versions:
+            raise ValueError(f"feature view {view} has no version {version or 'at all'}")
+        views[name] = spark.read.parquet(wh.path("features", view, version))
+    return training_dataset(training_spine(read_table(spark, data_dir, "site_occupancy")), FeatureViews(**views))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the read-only jobs above return.

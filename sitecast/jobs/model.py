@@ -8,6 +8,7 @@ split and promotes the model when the test error passes the gate.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.jobs.daily import dataset_version, now, snapshot
+from sitecast.jobs.daily import now, snapshot
 from sitecast.plans import daily as daily_plans
 from sitecast.plans import model as mdl
 from sitecast.plans.features import inference_spine, leak_free_dataset, split_bounds, temporal_split, training_spine
@@ -50,16 +51,42 @@ def _tables(spark: SparkSession, src: str | Warehouse):
     )
 
 
-def train(spark: SparkSession, data_dir: str, store_dir: str | None = None, gate_mse: float = mdl.PROMOTION_MSE) -> TrainingResult:
-    """Build, split, fit, evaluate, save and (if it passes) promote a model."""
+TRAINING_TABLES = ("pickup_sites", "parcels", "site_occupancy")
+
+
+def inputs_version(source: str, tables: tuple[DataFrame, ...]) -> str:
+    """A dataset version that changes with the place or any file of its inputs."""
+    files = [t.agg(F.max("_metadata.file_modification_time"), F.count("*")).first() for t in tables]
+    latest = max((f[0] for f in files if f[0]), default=None)
+    digest = hashlib.sha256(repr((source, files)).encode()).hexdigest()[:12]
+    return f"v{latest:%Y%m%d_%H%M%S}_{digest}" if latest else f"v0_{digest}"
+
+
+def train(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    gate_mse: float = mdl.PROMOTION_MSE,
+    periods: dict[str, int] | None = None,
+    dataset: str | None = None,
+    params: dict | None = None,
+) -> TrainingResult:
+    """Build, split, fit, evaluate, save and (if it passes) promote a model.
+
+    Reads the warehouse's tables where it holds all three, so days closed there
+    are learned from, else the landing folder. ``periods`` sets the lengths of
+    the splits (``train_days``, ``val_days``, ``test_days``), ``dataset`` pins a
+    stored dataset version and ``params`` changes the boosting settings.
+    """
     wh = Warehouse.open(spark, store_dir)
-    sites, parcels, occ = _tables(spark, data_dir)
-    dataset = leak_free_dataset(training_spine(occ), sites, parcels, occ)
-    stored = snapshot(wh, "leak_free_training_dataset", dataset_version(spark, data_dir), dataset)
-    bounds_df = split_bounds(occ)
+    managed = all(wh.exists(name) for name in TRAINING_TABLES)
+    sites, parcels, occ = tables = _tables(spark, wh if managed else data_dir)
+    version = dataset or inputs_version(wh.root if managed else data_dir, tables)
+    stored = snapshot(wh, "leak_free_training_dataset", version, leak_free_dataset(training_spine(occ), sites, parcels, occ))
+    bounds_df = split_bounds(occ, **(periods or {}))
     bounds = bounds_df.collect()
-    splits = temporal_split(stored, bounds_df).cache()
-    model = mdl.fit(splits.filter(F.col("split") == "train"))
+    splits = temporal_split(stored, bounds_df)
+    model = mdl.fit(splits.filter(F.col("split") == "train"), params=params)
     errors = {r["split"]: (r["rows"], r["mse"]) for r in mdl.split_errors(model, splits).collect()}
     test_mse = errors.get("test", (0, None))[1]
     promoted = test_mse is not None and test_mse <= gate_mse
@@ -71,9 +98,10 @@ def train(spark: SparkSession, data_dir: str, store_dir: str | None = None, gate
     return TrainingResult(wh, model, version, splits, bounds, errors, promoted)
 
 
-def training_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Train and gate a model; one row per split with its period, rows and error."""
-    res = train(spark, data_dir, store_dir)
+def training_run(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:
+    """Train and gate a model; one row per split with its period, rows and error.
+    ``options`` are those of :func:`train`."""
+    res = train(spark, data_dir, store_dir, **options)
     rows = [
         (b["split"], b["start_date"], b["end_date"], res.errors.get(b["split"], (0, None))[0], res.errors.get(b["split"], (0, None))[1], res.promoted)
         for b in res.bounds
@@ -83,9 +111,9 @@ def training_run(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     )
 
 
-def train_regressor(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def train_regressor(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:
     """Train a model and return its clipped predictions on the test split."""
-    res = train(spark, data_dir, store_dir)
+    res = train(spark, data_dir, store_dir, **options)
     test = res.splits.filter(F.col("split") == "test")
     return mdl.predict(res.model, test).select("pudo_id", "date", "fill_rate", "prediction")
 
@@ -132,15 +160,24 @@ def promoted_version(wh: Warehouse) -> str:
 
 def score_days(wh: Warehouse, days: list[str], clock: datetime | None = None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Score every site for each of ``days`` with the promoted model in one
-    pass and append the predictions; returns the appended rows."""
-    version, scores = score_date(wh, wh, list(days), fallback=False)
+    pass and append the predictions; returns the appended rows. Days that this
+    model version has scored before are left as they are."""
+    version = promoted_version(wh)
+    scored = wh.read("fill_predictions").filter(
+        F.col("prediction_date").isin([F.lit(d).cast("date") for d in days]) & (F.col("model_version") == version)
+    )
+    done = {str(row[0]) for row in scored.select("prediction_date").distinct().collect()}
+    days = [day for day in days if day not in done]
+    if not days:
+        return scored.select(*PREDICTION_COLUMNS).limit(0)
+    version, scores = score_date(wh, wh, days, fallback=False)
     records = daily_plans.prediction_records(scores, None, version, clock or now())
     wh.append("fill_predictions", records)
     appended = wh.read("fill_predictions").filter(
         F.col("prediction_date").isin([F.lit(d).cast("date") for d in days]) & (F.col("model_version") == version)
     )
     alerts = appended.filter(F.col("predicted_fill_rate") > threshold).count()
-    log.info("scored %s with %s: %d predictions above %.2f", ", ".join(days), version, alerts, threshold)
+    log.log(logging.WARNING if alerts else logging.INFO, "scored %s with %s: %d predictions above %.2f", ", ".join(days), version, alerts, threshold)
     return appended.select(*PREDICTION_COLUMNS)
 
 
@@ -150,7 +187,7 @@ def score_day(wh: Warehouse, day: str, clock: datetime | None = None, threshold:
 
 
 def score_pending(
-    spark: SparkSession, data_dir: str, store_dir: str, day: str | None = None, clock: datetime | None = None
+    spark: SparkSession, data_dir: str, store_dir: str, day: str | None = None, clock: datetime | None = None, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Score the earliest date with a morning load and no predictions.
 
@@ -164,4 +201,4 @@ def score_pending(
         if first is None:
             return wh.read("fill_predictions").select(*PREDICTION_COLUMNS).limit(0)
         day = str(first["simulation_date"])
-    return score_day(wh, day, clock)
+    return score_day(wh, day, clock, threshold)

@@ -25,6 +25,16 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.prediction_errors(_pred(spark, data_dir), _occ(spark, data_dir))
 
 
+def site_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction error per site, to find the sites that the model serves badly."""
+    return plans.site_error_breakdown(_pred(spark, data_dir), _occ(spark, data_dir))
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str, threshold: float = plans.ALERT_THRESHOLD) -> DataFrame:
+    """How many alerts actual occupancy confirmed, and how many full site-days had none."""
+    return plans.alert_outcomes(_pred(spark, data_dir), _occ(spark, data_dir), threshold)
+
+
 def open_alerts(spark: SparkSession, data_dir: str, threshold: float = plans.ALERT_THRESHOLD) -> DataFrame:
     """Alerts without an actual yet, on any date, highest first."""
     return plans.open_alerts(_pred(spark, data_dir), _sites(spark, data_dir), threshold)
@@ -147,3 +157,22 @@ FROM ({INFERENCE_METRICS_SQL})
 
 # evaluate_day returns the metrics row of evaluation_metrics before it writes actuals back.
 EVALUATE_DAY_SQL = EVALUATION_METRICS_SQL
+
+SITE_ERROR_BREAKDOWN_SQL = f"""
+WITH {_ACTUALS_CTE}
+SELECT pudo_id, count(DISTINCT prediction_date) AS evaluated_dates, count(*) AS predictions_evaluated,
+    avg(abs(predicted_fill_rate - fill_rate)) AS mae, sqrt(avg((predicted_fill_rate - fill_rate) ** 2)) AS rmse,
+    avg(predicted_fill_rate - fill_rate) AS mean_error
+FROM fill_predictions p JOIN (SELECT pudo_id, date AS prediction_date, fill_rate FROM actuals) a USING (pudo_id, prediction_date)
+GROUP BY pudo_id ORDER BY mae DESC
+"""
+
+ALERT_OUTCOMES_SQL = f"""
+WITH {_ACTUALS_CTE}
+SELECT prediction_date, model_version, count(*) FILTER (predicted_fill_rate > 0.85) AS alerts_raised,
+    count(*) FILTER (predicted_fill_rate > 0.85 AND fill_rate IS NOT NULL) AS alerts_evaluated,
+    count(*) FILTER (predicted_fill_rate > 0.85 AND fill_rate > 0.85) AS alerts_confirmed,
+    count(*) FILTER (predicted_fill_rate <= 0.85 AND fill_rate > 0.85) AS alerts_missed
+FROM fill_predictions p LEFT JOIN (SELECT pudo_id, date AS prediction_date, fill_rate FROM actuals) a USING (pudo_id, prediction_date)
+GROUP BY ALL
+"""

@@ -86,6 +86,13 @@ def candidate_sites(parcels: DataFrame, sites: DataFrame, radius_km: float = TIE
     return pairs.select("tracking_number", "created_date", "pudo_id", "distance_km")
 
 
+def near_pairs(parcels: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Parcels with every site within the radius, computed once."""
+    shared_dir(parcels.sparkSession)
+    pairs = radius_join(parcels, sites, radius_km, "lat", "lon", "site_lat", "site_lon", "distance_km", metric="planar")
+    return pairs.withColumn("tier_km", F.lit(float(radius_km))).checkpoint()
+
+
 def tiered_candidates(parcels: DataFrame, available: DataFrame, tiers: Sequence[float] = TIERS_KM) -> DataFrame:
     """For each parcel, the available sites within its nearest tier having any.
 
@@ -96,8 +103,7 @@ def tiered_candidates(parcels: DataFrame, available: DataFrame, tiers: Sequence[
     remaining = parcels
     found = []
     for tier in tiers:
-        pairs = radius_join(remaining, available, tier, "lat", "lon", "site_lat", "site_lon", "distance_km", metric="planar")
-        pairs = pairs.withColumn("tier_km", F.lit(float(tier)))
+        pairs = near_pairs(remaining, available, tier)
         found.append(pairs)
         remaining = remaining.join(pairs.select("tracking_number").distinct(), "tracking_number", "left_anti")
     out = found[0]
@@ -162,31 +168,30 @@ def _union(spark, parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def capacity_assignment(need: DataFrame, sites: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def capacity_assignment(need: DataFrame, sites: DataFrame) -> DataFrame:
     """One site per parcel by preference weight, never exceeding capacity.
 
     ``need`` has ``tracking_number``, ``lat``, ``lon``. Returns one row per
     parcel: ``tracking_number``, ``pudo_id`` (null when unplaced) and
     ``status`` (``DELIVERED_TO_PUDO`` or ``FAILED_NO_CAPACITY``). Rounds go
-    on until no parcel can propose; ``max_rounds`` only guards against a
-    runaway job, and parcels still unplaced when it stops are reported
-    ``UNRESOLVED`` rather than as capacity failures.
+    on until no parcel can propose; each places at least one. Pairs of the nearest
+    tier are computed once and only joined with the loads in each round; wider
+    tiers are searched for the parcels whose near sites are all full.
     """
     spark = need.sparkSession
     shared_dir(spark)
     site_rows = active_sites(sites).filter(F.col("capacity") > 0)
     parcels = need.select("tracking_number", "lat", "lon").checkpoint()
     placed_parts: list[DataFrame] = []
-    rounds = 0
-    stopped_early = False
+    nearest = near_pairs(parcels, site_rows, TIERS_KM[0])
     while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            stopped_early = True
-            break
         placed = _union(spark, placed_parts)
         loads = placed.groupBy("pudo_id").agg(F.count("*").alias("load"))
         unplaced = parcels.join(placed.select("tracking_number"), "tracking_number", "left_anti")
-        cands = tiered_candidates(unplaced, _available(site_rows, loads))
+        available = _available(site_rows, loads)
+        near = nearest.join(unplaced.select("tracking_number"), "tracking_number", "left_semi").join(available.select("pudo_id", "load"), "pudo_id")
+        left = unplaced.join(near.select("tracking_number").distinct(), "tracking_number", "left_anti").checkpoint()
+        cands = near if left.isEmpty() else near.unionByName(tiered_candidates(left, available, TIERS_KM[1:]))
         weighted = cands.withColumn(
             "weight", preference_weight(F.col("distance_km"), F.col("load"), F.col("capacity"), F.col("is_locker"))
         )
@@ -198,13 +203,11 @@ def capacity_assignment(need: DataFrame, sites: DataFrame, max_rounds: int | Non
         if accepted.isEmpty():
             break
         placed_parts.append(accepted)
-        rounds += 1
         if len(placed_parts) >= CONSOLIDATE_EVERY:
             placed_parts = [_union(spark, placed_parts).checkpoint()]
     placed = _union(spark, placed_parts)
-    failed_status = F.lit("UNRESOLVED") if stopped_early else F.lit("FAILED_NO_CAPACITY")
     return parcels.select("tracking_number").join(placed, "tracking_number", "left").select(
         "tracking_number",
         "pudo_id",
-        F.when(F.col("pudo_id").isNotNull(), F.lit("DELIVERED_TO_PUDO")).otherwise(failed_status).alias("status"),
+        F.when(F.col("pudo_id").isNotNull(), F.lit("DELIVERED_TO_PUDO")).otherwise(F.lit("FAILED_NO_CAPACITY")).alias("status"),
     )

@@ -31,17 +31,15 @@ LABEL = "fill_rate"
 MISSING = -1.0
 # Highest test mean squared error at which a model is promoted.
 PROMOTION_MSE = 0.7
-# Boosting settings: shallow, regularised trees (at least 10 rows per leaf,
-# 80% row subsampling) and a fixed seed. Chosen on held-out error at every
-# data size tried: deeper trees overfit the small early history of a site,
-# and depth 2 with 40 steps of 0.1 matched depth 3 with 60 steps of 0.05 in
-# about half the training time.
+# Default boosting settings: shallow, regularised trees (at least 10 rows per
+# leaf) over all training rows and a fixed seed. Deeper trees overfit the small
+# early history of a site. Jobs take other settings as ``params``.
 GBT_PARAMS = {
     "maxDepth": 2,
     "maxIter": 40,
     "stepSize": 0.1,
     "minInstancesPerNode": 10,
-    "subsamplingRate": 0.8,
+    "subsamplingRate": 1.0,
     "seed": 42,
     "lossType": "squared",
     "maxBins": 32,
@@ -143,6 +141,6 @@ def choose_model(wh: Warehouse, fallback: bool = True) -> tuple[str, PipelineMod
     return version, PipelineModel.load(wh.path("models", version))
 
 
-def fit(train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL) -> PipelineModel:
-    return build_pipeline(features, label).fit(train)
+def fit(train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL, params: dict | None = None) -> PipelineModel:
+    return build_pipeline(features, label, params).fit(train)
 

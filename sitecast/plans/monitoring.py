@@ -43,6 +43,40 @@ def prediction_errors(predictions: DataFrame, occupancy: DataFrame) -> DataFrame
     )
 
 
+def site_error_breakdown(predictions: DataFrame, occupancy: DataFrame) -> DataFrame:
+    """Absolute and signed error of each site over all its evaluated predictions, worst first."""
+    error = F.col("prediction_error")
+    return (
+        prediction_errors(predictions, occupancy)
+        .groupBy("pudo_id")
+        .agg(
+            F.count_distinct("prediction_date").alias("evaluated_dates"),
+            F.count("*").alias("predictions_evaluated"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(error).alias("mean_error"),
+        )
+        .orderBy(F.desc("mae"))
+    )
+
+
+def alert_outcomes(predictions: DataFrame, occupancy: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Alerts raised, evaluated, confirmed and missed per date and model version."""
+    actual = actuals(occupancy).select("pudo_id", F.col("date").alias("prediction_date"), F.col("fill_rate").alias("actual"))
+    raised, over = F.col("predicted_fill_rate") > threshold, F.col("actual") > threshold
+    return (
+        predictions.select("pudo_id", "prediction_date", "model_version", "predicted_fill_rate")
+        .join(actual, ["pudo_id", "prediction_date"], "left")
+        .groupBy("prediction_date", "model_version")
+        .agg(
+            F.count_if(raised).alias("alerts_raised"),
+            F.count_if(raised & F.col("actual").isNotNull()).alias("alerts_evaluated"),
+            F.count_if(raised & over).alias("alerts_confirmed"),
+            F.count_if(~raised & over).alias("alerts_missed"),
+        )
+    )
+
+
 def _with_site(alerts: DataFrame, sites: DataFrame) -> DataFrame:
     site = sites.select("pudo_id", "pudo_name", "pudo_type", "capacity")
     return alerts.join(site, "pudo_id", "inner").withColumn(

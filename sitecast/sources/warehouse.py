@@ -4,7 +4,8 @@ Mutable tables are partitioned by their business date, so a daily job
 rewrites only the dates it touches (dynamic partition overwrite) and date
 filters prune whole folders. A job never overwrites files it is reading: a
 rewrite that reads its own target is first written to a staging folder below
-the root and then copied over the target.
+the root and then copied over the target. A folder counts as written only once
+Spark has marked its write as complete, so a crashed first write is repeated.
 
 Layout below ``root``::
 
@@ -14,7 +15,7 @@ Layout below ``root``::
     models/<version>/           saved PipelineModel
     model_registry/             one row per saved model version
     model_alerts/               one row per model that failed the gate
-    _staging/<run>/             staged rewrites
+    _staging/<name>/            staged rewrite of a table, reused by the next one
 
 The landing folder of source tables (``seed_dir``) seeds tables the
 warehouse does not have yet.
@@ -27,7 +28,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sitecast.schemas import DATE_PARTITION, TABLES
 from sitecast.session import apply_conf, new_run_dir
@@ -63,8 +63,8 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def staging_path(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+    def staging_path(self, name: str) -> str:
+        return f"{self.root}/_staging/{name}"
 
     # -- reading -----------------------------------------------------------
     def _read_path(self, path: str, name: str) -> DataFrame:
@@ -113,10 +113,10 @@ class Warehouse:
         return self._write(name, self.conform(name, df), "append", "dynamic")
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        staged = self.staging_path()
+        staged = self.staging_path(name)
         part = DATE_PARTITION.get(name)
         conformed = self.conform(name, df)
-        w = (cluster_by_date(conformed, part) if part else conformed).write.mode("overwrite")
+        w = (cluster_by_date(conformed, part) if part else conformed).write.mode("overwrite").option("partitionOverwriteMode", "static")
         (w.partitionBy(part) if part else w).parquet(staged)
         return self._read_path(staged, name)
 
@@ -125,6 +125,23 @@ class Warehouse:
         ``df`` may read the table: it is staged first."""
         return self._write(name, self._stage(name, df), "overwrite", "dynamic")
 
+    def replace_day(self, name: str, df: DataFrame, day: str) -> int:
+        """Replace one date's rows with ``df``, which holds rows of that date
+        only, or none, and must not read the table."""
+        written = self._write(name, self.conform(name, df), "overwrite", "dynamic")
+        if not written:
+            self.empty_days(name, [day])
+        return written
+
+    def empty_days(self, name: str, days: Iterable[str]) -> None:
+        """Delete all rows of the given dates; no other date's files change."""
+        part = DATE_PARTITION[name]
+        nothing = self.spark.createDataFrame([], TABLES[name]).drop(part)
+        for day in days:
+            path = f"{self.table_path(name)}/{part}={day}"
+            if listed(self.spark, path):
+                nothing.write.mode("overwrite").parquet(path)
+
     def rewrite(self, name: str, df: DataFrame) -> int:
         """Replace the whole table with ``df``, which may read the table."""
         staged = self._stage(name, df)
@@ -139,10 +156,23 @@ def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
     return df.repartitionByRange(F.col(date_col), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a path; none if it does not exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [found.getPath().getName() for found in files.listStatus(target)] if files.exists(target) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder exists (an empty one counts)."""
-    try:
-        spark.read.schema("_probe int").parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    """Whether a Parquet folder was written completely (one without rows counts).
+
+    Spark marks a finished write, except one that replaces single partitions;
+    an unfinished first write leaves its temporary folder or nothing.
+    """
+    names = listed(spark, path)
+    return "_SUCCESS" in names or "_temporary" not in names and any(name[0] not in "._" for name in names)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete Parquet folders directly below a folder."""
+    return [name for name in listed(spark, path) if path_exists(spark, f"{path}/{name}")]

@@ -71,6 +71,40 @@ def test_morning_load_replaces_a_day(spark, small, tmp_path):
     assert wh.read("load_log").count() == read_table(spark, small, "load_log").count() + 2
 
 
+def test_morning_load_empties_a_day_without_parcels(spark, small, tmp_path):
+    day, landing = "2025-06-30", str(tmp_path / "landing")
+    daily.morning_load(spark, small, day, store(tmp_path), clock=CLOCK)
+    read_table(spark, small, "parcels").filter(F.col("created_date") != day).write.parquet(f"{landing}/parcels.parquet")
+    for name in ("delivery_attempts", "load_log"):
+        read_table(spark, small, name).write.parquet(f"{landing}/{name}.parquet")
+    assert daily.morning_load(spark, landing, day, store(tmp_path), clock=CLOCK).first().parcels_added == 0
+    stored = Warehouse(spark, store(tmp_path)).read("parcels")
+    assert stored.filter(F.col("created_date") == day).count() == 0
+    assert stored.count() == read_table(spark, landing, "parcels").count()
+
+
+def test_unfinished_write_is_repeated(spark, small, tmp_path):
+    (tmp_path / "wh" / "tables" / "pickup_sites" / "_temporary").mkdir(parents=True)
+    wh = Warehouse.open(spark, store(tmp_path), seed_dir=small, tables=["pickup_sites"])
+    assert wh.read("pickup_sites").count() == read_table(spark, small, "pickup_sites").count()
+
+
+def test_second_backfill_rewrites_nothing(spark, small, tmp_path):
+    daily.backfill_actuals(spark, small, store(tmp_path)).collect()
+    table = tmp_path / "wh" / "tables" / "fill_predictions"
+    before = {f: f.stat().st_mtime_ns for f in table.rglob("part-*")}
+    daily.backfill_actuals(spark, small, store(tmp_path)).collect()
+    assert {f: f.stat().st_mtime_ns for f in table.rglob("part-*")} == before
+
+
+def test_published_views_are_pinned_or_newest(spark, small, tmp_path):
+    live = features.training_dataset(spark, small).collect()
+    assert_same_rows(daily.published_training_dataset(spark, small, store(tmp_path)).collect(), live)
+    assert daily.newest_version(["v9", "v10", "v1"]) == "v10" and daily.newest_version(["1.9", "1.10"]) == "1.10"
+    with pytest.raises(ValueError):
+        daily.published_training_dataset(spark, small, store(tmp_path), {"temporal_features": "2.0"})
+
+
 def test_close_day_is_repeatable_and_fills_actuals(spark, small, tmp_path):
     day = "2025-06-12"
     first = daily.close_day(spark, small, store(tmp_path), day, CLOCK).collect()
@@ -207,10 +241,25 @@ def test_scoring_appends_each_pending_date_once(spark, small, trained):
     dates = {r.prediction_date for r in streamed}
     assert scored[0].prediction_date not in dates
     assert len(streamed) == sites * len(dates)
+    # The same model version scores a day once.
+    assert model.score_pending(spark, small, wh, day=str(scored[0].prediction_date), clock=CLOCK).count() == 0
     # Nothing pending any more: no rows and no writes.
     assert model.score_pending(spark, small, wh).count() == 0
 
 
+def test_training_sees_changed_parcels_and_given_periods(spark, small, tmp_path):
+    landing = str(tmp_path / "landing")
+    for name in model.TRAINING_TABLES:
+        rows = read_table(spark, small, name)
+        (rows.unionAll(rows) if name == "parcels" else rows).write.parquet(f"{landing}/{name}.parquet")
+    periods = {"train_days": 90, "val_days": 20, "test_days": 20}
+    once = model.train(spark, small, store(tmp_path), 0.65, periods, params={"maxIter": 2})
+    twice = model.train(spark, landing, store(tmp_path), 0.65, periods, params={"maxIter": 2})
+    demand = [r.splits.agg(F.sum("daily_parcel_demand")).first()[0] for r in (once, twice)]
+    assert demand[1] == 2 * demand[0] > 0
+    assert [(b.end_date - b.start_date).days for b in once.bounds] == [90, 20, 20]
+
+
 def test_batch_score_is_deterministic(spark, small, trained):
     wh, _ = trained
     a = model.batch_score(spark, small, wh).collect()
