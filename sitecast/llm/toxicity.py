@@ -63,6 +63,7 @@ class ToxicityModel:
             follow = self.follows.setdefault(gram[:-1], [0, 0])
             follow[0] += n
             follow[1] += 1
+        self.ratios: dict[str, float] = {}  # by n-gram, as many as the texts hold
         self.words: dict[str, float] = {}
         self.split = regex.compile(WORD).findall
 
@@ -88,7 +89,10 @@ class ToxicityModel:
     def word_evidence(self, word: str) -> float:
         spelled = f"^{word}$"
         grams = [spelled[max(0, k - ORDER) : k] for k in range(2, len(spelled) + 1)]
-        return sum(math.log(self._chance(g, 1) / self._chance(g, 0)) for g in grams)
+        for gram in grams:
+            if gram not in self.ratios:
+                self.ratios[gram] = math.log(self._chance(gram, 1) / self._chance(gram, 0))
+        return sum(map(self.ratios.__getitem__, grams))
 
     def evidence(self, text: str) -> float:
         """Highest mean log-likelihood ratio a word of any ``PASSAGE_WORDS`` consecutive words."""
@@ -98,6 +102,7 @@ class ToxicityModel:
         known = self.words
         if len(known) > WORDS_KEPT:
             known.clear()
+            self.ratios.clear()
         for word in set(words).difference(known):
             known[word] = self.word_evidence(word)
         sums = np.cumsum([0.0, *map(known.__getitem__, words)])
