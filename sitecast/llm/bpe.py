@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -26,14 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import documents, with_computed
+from sitecast.llm.texts import documents, kept_by_worker, with_computed
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Most words of one recursive query and most pieces that a task remembers.
-# Both bound memory only: every piece is encoded.
-WORDS_PER_QUERY = 50_000
-PIECES_KEPT = 1_000_000
+# Most words of one recursive query, most pieces that a task remembers, and the
+# characters of texts encoded together. They bound memory only: every piece is encoded.
+WORDS_PER_QUERY = 20_000
+PIECES_KEPT = 300_000
+CHARS_TOGETHER = 1_000_000
 
 # From this many bytes on, a piece is contracted by LONG_WORDS_SQL.
 LONG_WORD = 200
@@ -181,12 +181,6 @@ class BpeCodec:
         return out
 
 
-@lru_cache(maxsize=1)
-def codec_of(ranks: bytes, pattern: str) -> BpeCodec:
-    """The worker's codec; what it has learned stays for the next tasks."""
-    return BpeCodec(ranks, pattern)
-
-
 def tokenise(docs: DataFrame, ranks_path: str, column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids`` (packed little-endian unsigned 32-bit token ids) and
     ``decoded`` (the bytes that these ids stand for) to every row."""
@@ -194,11 +188,11 @@ def tokenise(docs: DataFrame, ranks_path: str, column: str = "text", pattern: st
         ranks = file.read()
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        codec = codec_of(ranks, pattern)
+        codec = kept_by_worker(BpeCodec, ranks, pattern)
         ids = codec.encode(texts)
         return [pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())]
 
-    return with_computed(docs, column, T.StructType().add("ids", "binary").add("decoded", "binary"), compute)
+    return with_computed(docs, column, T.StructType().add("ids", "binary").add("decoded", "binary"), compute, CHARS_TOGETHER)
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +44,19 @@ def groups_of_texts(texts: list[str], most: int = GROUP_CHARS) -> Iterator[tuple
         yield start, len(texts)
 
 
-def with_computed(docs: DataFrame, column: str, fields: T.StructType, compute: Callable[[list[str]], list[pa.Array]]) -> DataFrame:
-    """Add the ``fields`` that ``compute`` returns for a list of texts.
+@lru_cache(maxsize=1)
+def kept_by_worker(build: Callable, *args: Any) -> Any:
+    """``build(*args)``, which a Python worker keeps for its next tasks.
+
+    It keeps the latest result only: models of successive stages do not add up in its memory.
+    """
+    return build(*args)
+
+
+def with_computed(
+    docs: DataFrame, column: str, fields: T.StructType, compute: Callable[[list[str]], list[pa.Array]], group_chars: int = GROUP_CHARS
+) -> DataFrame:
+    """Add the ``fields`` that ``compute`` returns for a list of texts of about ``group_chars`` characters.
 
     Other columns pass through; one with the name of a new field is replaced.
     """
@@ -57,7 +70,7 @@ def with_computed(docs: DataFrame, column: str, fields: T.StructType, compute: C
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(len(batch.schema) - 1).to_pylist()
-            for start, end in groups_of_texts(texts):
+            for start, end in groups_of_texts(texts, group_chars):
                 passed = [batch.column(k).slice(start, end - start) for k in range(len(batch.schema) - 1)]
                 yield pa.RecordBatch.from_arrays(passed + compute(texts[start:end]), names=names)
 

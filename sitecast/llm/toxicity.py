@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 import pickle
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import crc_of_id, documents, text_of, with_computed
+from sitecast.llm.texts import crc_of_id, documents, kept_by_worker, text_of, with_computed
 
 # Labelled texts that train the models, at most about so many.
 TRAINING_TEXTS = 10_000
@@ -38,7 +37,7 @@ PASSAGE_WORDS = 25
 ALPHABET = 5_000  # characters that the lowest order takes as equally likely
 
 # Most words whose evidence a task remembers; it bounds memory only.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 
 WORD = r"[\p{L}\p{N}]+"
 
@@ -110,9 +109,7 @@ class ToxicityModel:
         return float((sums[size:] - sums[:-size]).max() / size)
 
 
-@lru_cache(maxsize=1)
 def model_of(packed: bytes) -> ToxicityModel:
-    """The worker's model; the words it has met stay for the next tasks."""
     return ToxicityModel(pickle.loads(packed))
 
 
@@ -163,11 +160,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "text", tra
     grams = character_grams(texts.where("NOT held_back"))
     packed = pickle.dumps({gram: (ordinary, toxic) for gram, ordinary, toxic in grams.collect()})
     evidence = T.StructType().add("score", "double")
-    judged = with_computed(texts.where("held_back"), "text", evidence, lambda t: [pa.array(map(model_of(packed).evidence, t), pa.float64())])
+    judged = with_computed(texts.where("held_back"), "text", evidence, lambda t: [pa.array(map(kept_by_worker(model_of, packed).evidence, t), pa.float64())])
     pairs = np.array(judged.select("score", "toxic").collect(), float).reshape(-1, 2)
     slope, intercept = fitted_curve(pairs[:, 0], pairs[:, 1])
 
-    scored = with_computed(docs, column, evidence, lambda t: [pa.array(map(model_of(packed).evidence, t), pa.float64())])
+    scored = with_computed(docs, column, evidence, lambda t: [pa.array(map(kept_by_worker(model_of, packed).evidence, t), pa.float64())])
     return scored.withColumn("score", 1 / (1 + F.exp(-(slope * F.col("score") + intercept))))
 
 
