@@ -12,9 +12,10 @@ its own group, so no task holds all of them and no pair is left out.
 
 Defined results: texts of fewer than five words are one shingle; null and empty
 texts have none and are linked to nothing; null ids are allowed, and a class is
-named by its smallest id; repeated rows count as links of each other; an empty
-table gives no rows; extra columns pass through, but one named like an output
-column is replaced.
+named by its smallest id; repeated rows count as links of each other; one text
+of each class leads it, also where ids are null or repeat; an empty table gives
+no rows; extra columns pass through, but one named like an output column is
+replaced.
 """
 
 from __future__ import annotations
@@ -186,9 +187,12 @@ def connected_parts(edges: DataFrame) -> DataFrame:
 
 
 def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
-    """Add ``class_id``, ``class_size`` and ``n_links`` to every row."""
+    """Add ``class_id``, ``class_size``, ``n_links`` and ``leads`` to every row.
+
+    ``leads`` marks the row with the class's smallest id, and rows that repeat it.
+    """
     shared_dir(docs.sparkSession)
-    docs = docs.drop("class_id", "class_size", "n_links")
+    docs = docs.drop("class_id", "class_size", "n_links", "leads")
     prefix = matched_prefix(similarity)
     words = F.trim(F.regexp_replace(text_of(column), SPACES, " "))
     node = F.unhex(F.md5(words.cast("binary")))
@@ -215,15 +219,21 @@ def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str =
     linked = links.groupBy("node").agg(F.sum("n_links").alias("others"))
 
     classed = nodes.join(parts, "node", "left").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    named = classed.groupBy("part").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
+    named = classed.groupBy("part").agg(first, F.sum("copies").alias("class_size"))
     named = classed.join(named, "part").select(
-        F.col("node").alias("_node"), "class_id", "class_size", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        F.col("node").alias("_node"),
+        F.col("first.id").alias("class_id"),
+        "class_size",
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.col("node") == F.col("first.node")).alias("_leads"),
     )
     return docs.withColumn("_key", node).join(named, F.col("_key") == F.col("_node"), "left").select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.when(F.col("_node").isNull(), F.col(id_column)).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.col("_node").isNull() | (F.col("_leads") & F.col(id_column).eqNullSafe(F.col("class_id")))).alias("leads"),
     )
 
 
