@@ -32,11 +32,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of similar texts, the one with the smallest id.
-
-    Documents without an id are in classes of their own texts and stay.
-    """
-    return link_near_duplicates(docs).where("class_id IS NULL OR doc_id <=> class_id").select(docs.columns)
+    """One document of each class of similar texts, the one with the smallest id."""
+    return link_near_duplicates(docs).where("leads").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
