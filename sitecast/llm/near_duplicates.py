@@ -147,6 +147,7 @@ def verified_links(nodes: DataFrame, shingles: DataFrame, similarity: float) ->
         node, packed, keys = (table[name].to_pylist() for name in ("node", "shingles", "keys"))
         blocks, copies = table["block"].to_numpy(), table["copies"].to_numpy()
         for (tree, _, low, high), at in together.items():
+            at.sort(key=node.__getitem__)  # the partner is the smallest node
             linked = linked_pairs([np.frombuffer(packed[k], np.uint64) for k in at], similarity)
             if low != high:
                 linked &= blocks[at][:, None] != blocks[at][None, :]
@@ -169,15 +170,17 @@ def connected_parts(edges: DataFrame) -> DataFrame:
     """(node, part): the smallest node that each node of ``edges`` (a, b) is connected to.
 
     Each round ties all neighbours of a node to the smallest of them, first the
-    larger ones, then the smaller ones, until every part is a star.
+    larger ones, then the smaller ones, until every part is a star. The smallest
+    neighbours are stored before they are joined, so that Spark can split the
+    join of a node that has very many neighbours.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         smaller = larger.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = smaller.unionAll(lowest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first()
