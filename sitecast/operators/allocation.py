@@ -14,7 +14,9 @@ reliable checkpoint of each round's acceptances.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from sitecast.session import shared_dir
 
 # Search radii in km, nearest first.
 TIERS_KM: tuple[float, ...] = (5.0, 10.0, 50.0)
+# Search radii in km beyond the nearest tier when only the best site counts. They
+# grow by about half, so a wider search costs little more than the sites it adds.
+RINGS_KM: tuple[float, ...] = (10.0, 15.0, 23.0, 34.0, 50.0)
 # Distance scale in km of the exponential preference for near sites.
 DISTANCE_SCALE_KM = 2.0
 # Preference factor of a locker over other site types.
@@ -144,6 +149,31 @@ def _available(sites: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def best_sites(pairs: DataFrame) -> DataFrame:
+    """Each parcel's site of highest weight, the smallest id among equals, and its free capacity."""
+    weight = preference_weight(F.col("distance_km"), F.col("load"), F.col("capacity"), F.col("is_locker"))
+    ranked = F.struct(weight.alias("weight"), (-F.col("pudo_id")).alias("neg_id"), "pudo_id", (F.col("capacity") - F.col("load")).alias("free"))
+    return pairs.groupBy("tracking_number").agg(F.max(ranked).alias("_p")).select("tracking_number", "_p.weight", "_p.pudo_id", "_p.free")
+
+
+def best_far_sites(parcels: DataFrame, available: DataFrame) -> DataFrame:
+    """``best_sites`` beyond the nearest tier, searched in growing rings.
+
+    At a tier's edge every parcel with a site is settled. In between, one is
+    settled when no site further out could weigh more than its best one.
+    """
+    found = []
+    for radius in RINGS_KM:
+        best = best_sites(radius_join(parcels, available, radius, "lat", "lon", "site_lat", "site_lon", "distance_km", metric="planar"))
+        if radius not in TIERS_KM:
+            best = best.filter(F.col("weight") >= LOCKER_BONUS * math.exp(-radius / DISTANCE_SCALE_KM))
+        found.append(best.checkpoint())
+        parcels = parcels.join(found[-1].select("tracking_number"), "tracking_number", "left_anti")
+        if parcels.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
 def _accept(proposals: DataFrame) -> DataFrame:
     """Each site's best proposals (weight desc, tracking number asc) up to its
     free capacity. Ranking runs first within salted slices of a site and then
@@ -175,8 +205,8 @@ def capacity_assignment(need: DataFrame, sites: DataFrame) -> DataFrame:
     parcel: ``tracking_number``, ``pudo_id`` (null when unplaced) and
     ``status`` (``DELIVERED_TO_PUDO`` or ``FAILED_NO_CAPACITY``). Rounds go
     on until no parcel can propose; each places at least one. Pairs of the nearest
-    tier are computed once and only joined with the loads in each round; wider
-    tiers are searched for the parcels whose near sites are all full.
+    tier are computed once and only joined with the loads in each round; beyond it
+    rings are searched for the parcels whose near sites are all full.
     """
     spark = need.sparkSession
     shared_dir(spark)
@@ -190,13 +220,10 @@ def capacity_assignment(need: DataFrame, sites: DataFrame) -> DataFrame:
         unplaced = parcels.join(placed.select("tracking_number"), "tracking_number", "left_anti")
         available = _available(site_rows, loads)
         near = nearest.join(unplaced.select("tracking_number"), "tracking_number", "left_semi").join(available.select("pudo_id", "load"), "pudo_id")
-        left = unplaced.join(near.select("tracking_number").distinct(), "tracking_number", "left_anti").checkpoint()
-        cands = near if left.isEmpty() else near.unionByName(tiered_candidates(left, available, TIERS_KM[1:]))
-        weighted = cands.withColumn(
-            "weight", preference_weight(F.col("distance_km"), F.col("load"), F.col("capacity"), F.col("is_locker"))
-        )
-        best = F.max(F.struct("weight", (-F.col("pudo_id")).alias("neg_id"), "pudo_id", (F.col("capacity") - F.col("load")).alias("free")))
-        proposals = weighted.groupBy("tracking_number").agg(best.alias("_p")).select("tracking_number", "_p.weight", "_p.pudo_id", "_p.free")
+        proposals = best_sites(near).checkpoint()
+        left = unplaced.join(proposals.select("tracking_number"), "tracking_number", "left_anti").checkpoint()
+        if not left.isEmpty():
+            proposals = proposals.unionByName(best_far_sites(left, available))
         # Every proposal goes to a site with free capacity, which accepts at
         # least one: no acceptance means no parcel could propose.
         accepted = _accept(proposals).checkpoint()

@@ -166,3 +166,20 @@ def test_capacity_assignment_with_a_hot_site(spark):
     expected = brute_force_assignment(parcels, sites)
     assert got == {k: expected.get(k) for k in parcels}
     assert sum(1 for v in got.values() if v == 1) == 40
+
+
+def test_capacity_assignment_where_all_near_sites_are_full(spark):
+    rng = random.Random(17)
+    # A made-up town with one small site; the others stand 9 to 49 km away, some nearly full in later rounds.
+    parcels = {f"R{i:03d}": (47.0 + rng.uniform(-0.02, 0.02), 5.5 + rng.uniform(-0.02, 0.02)) for i in range(80)}
+    sites = [{"id": 1, "lat": 47.0, "lon": 5.5, "capacity": 3, "active": True, "locker": False}]
+    for j, km in enumerate((9, 13, 14, 16, 22, 24, 33, 36, 47, 49), 2):
+        sites.append({"id": j, "lat": 47.0 + (-1) ** j * km / 111.0, "lon": 5.5, "capacity": 4 + j % 4, "active": True, "locker": j % 3 == 0})
+    need = spark.createDataFrame([(k, la, lo) for k, (la, lo) in parcels.items()], "tracking_number string, lat double, lon double")
+    site_df = spark.createDataFrame(
+        [(s["id"], "LOCKER" if s["locker"] else "SHOP", s["lat"], s["lon"], s["capacity"], s["active"]) for s in sites],
+        "pudo_id bigint, pudo_type string, latitude double, longitude double, capacity bigint, is_active boolean",
+    )
+    got = {r.tracking_number: r.pudo_id for r in allocation.capacity_assignment(need, site_df).collect()}
+    expected = brute_force_assignment(parcels, sites)
+    assert got == {k: expected.get(k) for k in parcels}
