@@ -118,9 +118,10 @@ def train_regressor(spark: SparkSession, data_dir: str, store_dir: str | None =
     return mdl.predict(res.model, test).select("pudo_id", "date", "fill_rate", "prediction")
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, gate_mse: float = mdl.PROMOTION_MSE) -> DataFrame:
-    """Held-out errors of a newly trained model and the promotion decision."""
-    res = train(spark, data_dir, store_dir, gate_mse)
+def evaluate_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:
+    """Held-out errors of a newly trained model and the promotion decision.
+    ``options`` are those of :func:`train`."""
+    res = train(spark, data_dir, store_dir, **options)
     decision = "promote" if res.promoted else "alert"
     rows = [(s, res.errors.get(s, (0, None))[0], res.errors.get(s, (0, None))[1], decision) for s in ("validation", "test")]
     return spark.createDataFrame(rows, "split string, rows bigint, mse double, decision string")

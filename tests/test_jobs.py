@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitecast.jobs import daily, features, model
+from sitecast.plans.daily import last_known_rate, prediction_records
 from sitecast.schemas import TABLES
 from sitecast.sources.tables import read_table
 from sitecast.sources.warehouse import Warehouse
@@ -268,6 +269,38 @@ def test_batch_score_is_deterministic(spark, small, trained):
     assert len(a) == read_table(spark, small, "pickup_sites").count()
 
 
+def test_failed_gate_writes_an_alert_and_promotes_nothing(spark, small, tmp_path):
+    with pytest.raises(RuntimeError):
+        model.batch_score(spark, small, store(tmp_path)).collect()  # no model at all
+    errors = {r.split: r for r in model.evaluate_model(spark, small, store(tmp_path), gate_mse=0.0, params={"maxIter": 2}).collect()}
+    assert set(errors) == {"validation", "test"} and all(r.decision == "alert" for r in errors.values())
+    alert = spark.read.parquet(store(tmp_path) + "/model_alerts").first()
+    assert (alert.test_mse, alert.threshold) == (errors["test"].mse, 0.0)
+    # The newest model serves as a fallback; without it there is none to score with.
+    scored = model.batch_score(spark, small, store(tmp_path)).collect()
+    assert {r.model_version for r in scored} == {alert.model_version}
+    with pytest.raises(RuntimeError):
+        model.batch_score(spark, small, store(tmp_path), fallback=False)
+
+
+def test_regressor_beats_the_train_mean(spark, small, tmp_path):
+    rows = model.train_regressor(spark, small, store(tmp_path)).collect()
+    mean = features.temporal_split(spark, small).filter("split = 'train'").agg(F.avg("fill_rate")).first()[0]
+    assert sum((r.prediction - r.fill_rate) ** 2 for r in rows) < sum((mean - r.fill_rate) ** 2 for r in rows)
+
+
+def test_prediction_records_of_sites_with_and_without_history(spark):
+    sites = spark.createDataFrame([(1,), (2,), (3,)], "pudo_id bigint")
+    history = [(1, "2025-06-01", 0.2), (1, "2025-06-26", 0.4), (1, "2025-06-28", 0.9), (2, "2025-06-27", 1.5)]
+    occupancy = spark.createDataFrame(history, "pudo_id bigint, date string, fill_rate double").withColumn("date", F.to_date("date"))
+    rows = prediction_records(last_known_rate(sites, occupancy, "2025-06-28"), "2025-06-28", "v1", CLOCK).collect()
+    assert {r.pudo_id: r.predicted_fill_rate for r in rows} == {1: 0.4, 2: 1.0, 3: 0.0}
+    assert len({r.prediction_id for r in rows}) == 3
+    assert {(str(r.prediction_date), r.model_version, r.prediction_timestamp, r.actual_fill_rate, r.prediction_error) for r in rows} == {
+        ("2025-06-28", "v1", CLOCK, None, None)
+    }
+
+
 def test_leak_free_features_ignore_later_rows(spark, odd, tmp_path):
     cut = "2025-03-01"
     src = str(tmp_path / "src")
