@@ -175,10 +175,10 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
     size = docs.agg(F.sum(F.octet_length(text_of(column)))).first()[0] or 0
 
     block = F.pmod(F.xxhash64(text_of(column), *[F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int")]), F.lit(size // BLOCK_BYTES + 1))
-    dealt = docs.withColumns({"_text": text_of(column), "_block": block})
+    dealt = docs.withColumn("_block", block)
 
     def held_keys(table: pa.Table) -> pa.Table:
-        words, _, line = read_words(table["_text"].to_pylist())
+        words, _, line = read_words([text or "" for text in table[column].to_pylist()])
         grams = count_grams(line)
         grams = pa.array([GRAM + gram for gram in {gram[:-1] for gram in grams}.union(grams)], pa.string())
         keys = pa.concat_arrays([words.dictionary, grams])
@@ -188,18 +188,18 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
         keys, *counts = (known[c].to_pylist() for c in ("key", "n", "total", "types"))
         grams = {key[1:]: of for key, *of in zip(keys, *counts) if key.startswith(GRAM)}
         often = {key: n for key, n in zip(keys, counts[0]) if not key.startswith(GRAM)}
-        words, starts, _ = read_words(texts["_text"].to_pylist())
+        words, starts, _ = read_words([text or "" for text in texts[column].to_pylist()])
         word = words.indices.to_numpy()
         seen = np.array([often.get(w, 0) for w in words.dictionary.to_pylist()])
         by_token = [np.ones(len(word), np.int64), seen[word] > 0, np.log10((seen + 1) / (tokens + types + 1))[word]]
         by_token.append(BackoffAutomaton(grams, often, tokens, types).read(words, starts))
-        out = texts.drop_columns(["_text", "_block"])
+        out = texts.drop_columns(["_block"])
         for field, values in zip(new, by_token):
             kind = pa.int64() if field.dataType == T.LongType() else pa.float64()
             out = out.append_column(field.name, pa.array(np.add.reduceat(values.astype(kind.to_pandas_dtype()), starts), kind))
         return out
 
-    keys = dealt.select("_text", "_block").groupBy("_block").applyInArrow(held_keys, "block long, key string")
+    keys = dealt.select(column, "_block").groupBy("_block").applyInArrow(held_keys, "block long, key string")
     needed = keys.join(model, "key")
     scored = dealt.groupBy("_block").cogroup(needed.groupBy("block")).applyInArrow(score, T.StructType(docs.schema.fields + new.fields))
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
