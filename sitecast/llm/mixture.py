@@ -6,6 +6,11 @@ each source, each language and each topic have their target shares. A
 document is kept with a probability that follows its cell's calibrated weight;
 the draw is a hash of the document, so a repeated run keeps the same ones.
 
+Rare cells do not set the sampling rate. Evening lifts a small category no more
+than one of ``SMALL`` times the largest, and weights are bounded: the cells above
+the bound hold less than ``TAIL`` of the mixture. They are trimmed to it and kept
+whole, and the others are raked again.
+
 Defined results: null sources, languages and topics are categories of their
 own; empty texts have no tokens, count for no margin and keep their cell's
 probability; equal rows share one draw; an empty table gives no rows; an input
@@ -14,6 +19,7 @@ column named like an output column is replaced.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +31,10 @@ from sitecast.session import shared_dir
 # Without given shares, a margin's target is its natural share to this power,
 # which lifts small categories and damps large ones; 1 keeps the share.
 EVENNESS = {"source": 0.9, "lang": 0.9, "topic": 1.0}
+# A category below this part of its margin's largest is lifted like one of that size.
+SMALL = 0.05
+# Cells of the highest weights with less than this share of the mixture are trimmed.
+TAIL = 0.01
 # Raking ends when no margin is further than this from its target.
 TOLERANCE = 0.005
 MAX_SWEEPS = 50
@@ -49,7 +59,8 @@ def target_shares(cells: DataFrame, margin: str, shares: Mapping[str, float] | N
     natural = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
     total = natural.agg(F.sum("tokens")).scalar()
     if shares is None:
-        wanted = F.pow(F.col("tokens") / total, evenness)
+        lifted_as = F.greatest(F.col("tokens"), SMALL * natural.agg(F.max("tokens")).scalar())
+        wanted = F.col("tokens") / total * F.pow(lifted_as / total, evenness - 1)
     else:
         given = F.lit(None).cast("double")
         for name, share in shares.items():
@@ -59,26 +70,42 @@ def target_shares(cells: DataFrame, margin: str, shares: Mapping[str, float] | N
     return found.select("category", (F.col("wanted") / found.agg(F.sum("wanted")).scalar()).alias("share"))
 
 
-def raked_weights(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Cells with ``weight``, the factor on their tokens that meets all targets."""
+def raked_weights(cells: DataFrame, targets: Mapping[str, DataFrame], bound: float = math.inf) -> DataFrame:
+    """Cells with ``weight`` raked from its given values: the factor of at most ``bound`` on their tokens that meets all targets."""
     total = cells.agg(F.sum("tokens")).first()[0]
-    raked = cells.withColumn("weight", F.lit(1.0))
+    raked = cells.withColumn("weight", F.least("weight", F.lit(bound)))
     for _ in range(MAX_SWEEPS):
-        raked = raked.withColumn("error", F.lit(0.0))
+        raked = raked.withColumn("error", F.lit(0.0)).withColumn("before", F.col("weight"))
         for margin, target in targets.items():
             held = raked.groupBy(F.col(margin).alias("category")).agg((F.sum(F.col("tokens") * F.col("weight")) / total).alias("held"))
             factors = held.join(target, held["category"].eqNullSafe(target["category"])).select(
                 held["category"], (F.col("share") / F.col("held")).alias("factor")
             )
             raked = raked.join(factors, raked[margin].eqNullSafe(factors["category"])).select(
-                *cells.columns,
-                (F.col("weight") * F.col("factor")).alias("weight"),
+                *[c for c in cells.columns if c != "weight"],
+                F.least(F.col("weight") * F.col("factor"), F.lit(bound)).alias("weight"),
                 F.greatest("error", F.abs(F.col("factor") - 1)).alias("error"),
+                "before",
             )
         raked = raked.checkpoint()
-        if (raked.agg(F.max("error")).first()[0] or 0) <= TOLERANCE:
+        error, change = raked.agg(F.max("error"), F.max(F.abs(F.col("weight") - F.col("before")) / F.col("before"))).first()
+        # Where targets conflict, weights come to rest though errors remain.
+        if (error or 0) <= TOLERANCE or change <= TOLERANCE / MAX_SWEEPS:
             break
-    return raked.drop("error")
+    return raked.drop("error", "before")
+
+
+def weight_bound(weights: DataFrame) -> float:
+    """The highest weight that cells with ``TAIL`` of the mixture reach; 1, the mean weight, at least."""
+    step = F.ceil(F.log("weight") / math.log1p(TOLERANCE)).alias("step")
+    steps = weights.groupBy(step).agg(F.sum(F.col("tokens") * F.col("weight")).alias("held"), F.max("weight").alias("weight"))
+    found = steps.orderBy(F.desc("step")).collect()
+    left = TAIL * sum(row.held for row in found)
+    for row in found:
+        left -= row.held
+        if left <= 0:
+            return max(1.0, row.weight)
+    return 1.0
 
 
 def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | None = None, evenness: Mapping[str, float] = EVENNESS) -> DataFrame:
@@ -96,9 +123,11 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | Non
     docs = docs.withColumn("n_tokens", words.cast("long"))
     cells = docs.where("n_tokens > 0").groupBy(margins).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     targets = {m: target_shares(cells, m, (shares or {}).get(m), evenness.get(m, 1.0)) for m in margins}
-    weights = raked_weights(cells, targets)
-    highest = weights.agg(F.max("weight")).scalar()
-    chances = weights.select(*[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / highest).alias("_chance"))
+    weights = raked_weights(cells.withColumn("weight", F.lit(1.0)), targets)
+    bound = weight_bound(weights)
+    if weights.where(F.col("weight") > bound).count():
+        weights = raked_weights(weights, targets, bound)
+    chances = weights.select(*[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / bound).alias("_chance"))
     same_cell = [docs[m].eqNullSafe(chances[f"_{m}"]) for m in margins]
     draw = F.pmod(F.xxhash64("doc_id", text_of()), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
