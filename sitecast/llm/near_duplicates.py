@@ -120,23 +120,34 @@ def smallest_members(linked: np.ndarray) -> np.ndarray:
         first = lower
 
 
-def verified_links(nodes: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """(node, partner, n_links) from nodes that share a key of a tree.
+def dealt_members(nodes: DataFrame) -> DataFrame:
+    """(node, tree, key, block, low, high, group): nodes that share a key of a tree, dealt for comparison.
 
-    A partner is a node of the same class; ``n_links`` counts the rows linked
-    to the node by pairs that meet in this tree first.
+    ``low`` and ``high`` are the blocks compared. Each pair of blocks of a large
+    bucket is a group of its own; small buckets share groups of about one block's work.
     """
     keyed = nodes.select("node", "work", F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> substring(keys, 8 * t + 1, 8))")).alias("tree", "key"))
     buckets = keyed.groupBy("tree", "key").agg(F.count("*").alias("texts"), F.sum("work").alias("work"), F.sum(F.xxhash64("node").cast("decimal(20)")).alias("members"))
     # Trees with the same members in a bucket need one comparison, in the first.
     buckets = buckets.where("texts > 1").groupBy("texts", "members").agg(F.min(F.struct("tree", "key", "work")).alias("b"))
-    buckets = buckets.select("b.tree", "b.key", F.ceil(F.col("b.work") / BLOCK_WORK).cast("int").alias("blocks")).checkpoint()
-    groups = max(1, int((buckets.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0) ** 0.5), buckets.count() // 400)
+    buckets = buckets.select("b.tree", "b.key", "b.work", F.ceil(F.col("b.work") / BLOCK_WORK).cast("int").alias("blocks")).checkpoint()
+    shared = int((buckets.where("blocks = 1").agg(F.sum("work")).first()[0] or 0) // BLOCK_WORK) + 1
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     against = F.expr("transform(sequence(0, blocks - 1), other -> named_struct('low', least(block, other), 'high', greatest(block, other)))")
-    places = keyed.join(buckets, ["tree", "key"]).withColumn("block", block).select("node", "tree", "key", "block", F.explode(against).alias("pair"))
-    members = places.join(nodes.select("node", "keys", "copies").join(shingles, "node"), "node")
+    places = keyed.drop("work").join(buckets, ["tree", "key"]).withColumn("block", block).withColumn("pair", F.explode(against))
+    pair = F.xxhash64("tree", "key", "pair.low", "pair.high")
+    group = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(pair, F.lit(shared)))
+    return places.select("node", "tree", "key", "block", "pair.low", "pair.high", group.alias("group"))
+
+
+def verified_links(nodes: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """(node, partner, n_links) from nodes that share a key of a tree.
+
+    A partner is a node of the same class; ``n_links`` counts the rows linked
+    to the node by pairs that meet in this tree first.
+    """
+    members = dealt_members(nodes).join(nodes.select("node", "keys", "copies").join(shingles, "node"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         found = []
@@ -161,9 +172,7 @@ def verified_links(nodes: DataFrame, shingles: DataFrame, similarity: float) ->
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table({"node": pa.array(columns[0], pa.binary()), "partner": pa.array(columns[1], pa.binary()), "n_links": pa.array(columns[2], pa.int64())})
 
-    members = members.select("node", "tree", "key", "block", "pair.low", "pair.high", "keys", "shingles", "copies")
-    group = F.pmod(F.xxhash64("tree", "key", "low", "high"), F.lit(groups))
-    return members.groupBy(group.alias("group")).applyInArrow(compare, "node binary, partner binary, n_links long")
+    return members.groupBy("group").applyInArrow(compare, "node binary, partner binary, n_links long")
 
 
 def connected_parts(edges: DataFrame) -> DataFrame:
