@@ -1,12 +1,13 @@
-"""Near duplicates by a MinHash LSH forest and exact verification.
+"""Near duplicates by banded MinHash values and exact verification.
 
-Texts are sets of five-word shingles. Every tree of the forest sorts the texts
-by a signature of several MinHash values; texts with a common prefix are
-candidates. The matched prefix starts at full length and is shortened until a pair at
-the similarity threshold is found with the target probability. Candidates are then
-compared by their whole shingle sets, and linked texts form classes.
+Texts are sets of five-word shingles. Every tree gives each text a key, a hash of
+several MinHash values; texts with a common key are candidates. This is fixed
+banding in place of an LSH forest: all texts are matched by one number of values,
+the largest with which a pair at the similarity threshold is found with the target
+probability, not by prefixes of their own lengths. Candidates are then compared by
+their whole shingle sets, and linked texts form classes.
 
-Equal texts are one node of the forest, so copies cost nothing. A prefix
+Equal texts are one node, so copies cost nothing. A key
 that many texts share is split into blocks; every pair of blocks is compared in
 its own group, so no task holds all of them and no pair is left out.
 
@@ -46,7 +47,7 @@ MULTIPLIERS = np.random.default_rng(8).integers(1, 1 << 62, (TREES, TREE_DEPTH),
 
 
 def matched_prefix(similarity: float = SIMILARITY, trees: int = TREES, depth: int = TREE_DEPTH, recall: float = TARGET_RECALL) -> int:
-    """Longest prefix with which a pair of this similarity meets in a tree often enough."""
+    """Most MinHash values in a key with which a pair of this similarity still meets often enough."""
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
     return depth
