@@ -1,14 +1,13 @@
 """Language-model scores from a weighted backoff automaton.
 
-The states of the automaton are the n-grams of characters in the training
-texts, and their words. An arc leads on with a discounted probability; where a
-state has none, its failure arc drops the oldest character and adds the state's
-backoff weight. A word's failure arc leads to its spelling, so that rare and new
-words have probabilities too. A text is read once from left to right, the state
-carried from character to character and from word to word.
+The states of the automaton are the words of the training texts, and below them
+n-grams of characters. An arc leads from a word to the next one with a discounted
+probability. A word's failure arc adds its backoff weight and leads to the next
+word's share of all words, and that one's to its spelling, so that rare and new
+words have probabilities too. In a spelling, a failure arc drops the oldest character.
 
 Counts come from all training texts. Texts are dealt into blocks of bounded
-size; each block looks up the words and n-grams that it holds and gets just that
+size; each block looks up the words, pairs of words and n-grams that it holds and gets just that
 part of the model, so no task and no broadcast ever holds the whole of it.
 
 Next to the model's score stands a word-frequency baseline with add-one smoothing.
@@ -27,14 +26,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitecast.llm.texts import crc_of_id, documents, groups_of_texts, text_of
-from sitecast.session import shared_dir
+from sitecast.session import new_run_dir
 
-ORDER = 4  # characters of the longest n-gram
+ORDER = 4  # characters of the longest n-gram in a spelling
 DISCOUNT = 0.75
 ALPHABET = 1_114_112  # every code point is possible
 
@@ -43,44 +43,55 @@ BLOCK_BYTES = 12_000_000
 # Characters that a task counts at a time.
 COUNTED_CHARS = 12_000_000
 
-# Every word is followed by a space. A line break, followed by a space too, is
-# the word that ends a text.
+# A line break is the word that ends a text, and the one before its first word.
 END = b"\n"
-START_STATE = " \n "
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-# Keys of the counts: a word is its own key, an n-gram follows a space.
+# Keys of the counts: a word is its own key, a pair of words has a space between
+# them, an n-gram of characters follows a space.
 GRAM = " "
 
 
-def read_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray, str]:
-    """The words of all texts in order, each text's last being its end; where
-    each text starts; and all words as one line."""
+def read_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in order, each text's last being its end; and where each text starts."""
     split = [text.encode().translate(LOWER).split() + [END] for text in texts]  # bytes are split at ASCII white space
-    words = list(chain.from_iterable(split))
     starts = np.cumsum([0] + [len(words) for words in split[:-1]])
-    return pa.array(words, pa.binary()).cast(pa.string()).dictionary_encode(), starts, b" ".join(words).decode()
+    return pa.array(list(chain.from_iterable(split)), pa.binary()).cast(pa.string()).dictionary_encode(), starts
 
 
-def count_grams(text: str) -> dict[str, int]:
-    """Counts of all n-grams of up to ``ORDER`` characters in a line of words."""
-    text = START_STATE.rjust(ORDER - 1) + text + " "
+def word_pairs(words: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and the one before it: their keys, the places of both in
+    the dictionary, and which pair each word ends. The first word follows the last, an end."""
+    word = words.indices.to_numpy().astype(np.int64)
+    pairs, ended = np.unique(np.roll(word, 1) * len(words.dictionary) + word, return_inverse=True)
+    before, after = np.divmod(pairs, len(words.dictionary))
+    return pc.binary_join_element_wise(words.dictionary.take(pa.array(before)), words.dictionary.take(pa.array(after)), " "), before, after, ended
+
+
+def count_grams(words: pa.Array, times: np.ndarray) -> dict[str, int]:
+    """Counts of all n-grams of up to ``ORDER`` characters in words that occur so many
+    times, each with a space on either side."""
+    text = " " * (ORDER - 1) + " ".join(words.to_pylist()) + " "
     line = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     letters = np.unique(line)
     place = np.zeros(int(letters[-1]) + 1, np.int64)
     place[letters] = np.arange(len(letters))
     names, codes = [chr(c) for c in letters], place[line]
     size = len(codes) - ORDER + 1
-    # Each place adds one n-gram of the highest order and the shorter ones that end there.
+    # Each place adds the n-grams that end there, as far as they lie in one word.
     packed = np.zeros(size, np.int64)
     for k in range(ORDER):
         packed = packed * len(names) + codes[k : k + size]
+    packed, place = np.unique(packed, return_inverse=True)
+    counts = np.bincount(place, np.repeat(times, pc.utf8_length(words).to_numpy() + 1)).astype(np.int64)
     out: dict[str, int] = {}
-    for value, n in zip(*(x.tolist() for x in np.unique(packed, return_counts=True))):
+    for value, n in zip(packed.tolist(), counts.tolist()):
         gram = ""
         for _ in range(ORDER):
             value, last = divmod(value, len(names))
             gram = names[last] + gram
+            if " " in gram[1:-1]:
+                break
             out[gram] = out.get(gram, 0) + n
     return out
 
@@ -89,12 +100,13 @@ class BackoffAutomaton:
     """Part of the model that a block needs.
 
     ``grams`` has for each n-gram how often it occurs, how often a character
-    follows it and how many different ones do; ``counts`` has those of words,
-    ``tokens`` and ``types`` are the numbers of all words and of different ones.
+    follows it and how many different ones do; ``words`` has the same of words and
+    the words that follow; ``tokens`` and ``types`` are the numbers of all words and
+    of different ones.
     """
 
-    def __init__(self, grams: dict[str, list[int]], counts: dict[str, int], tokens: int, types: int):
-        self.counts, self.tokens, self.spelled_share = counts, tokens, math.log10(DISCOUNT * types / tokens) if tokens else 0.0
+    def __init__(self, grams: dict[str, list[int]], words: dict[str, list[int]], tokens: int, types: int):
+        self.words, self.tokens, self.spelled_share = words, tokens, math.log10(DISCOUNT * types / tokens) if tokens else 0.0
         self.failure = {g: math.log10(DISCOUNT * types / total) for g, (_, total, types) in grams.items() if total}
         chances = {"": 1 / ALPHABET}
         for gram in sorted((g for g, (n, *_) in grams.items() if n and g), key=len):
@@ -102,10 +114,10 @@ class BackoffAutomaton:
             chances[gram] = (grams[gram][0] - DISCOUNT + DISCOUNT * types * chances[gram[1:]]) / total
         self.arcs = {gram: math.log10(chance) for gram, chance in chances.items()}
 
-    def follow(self, line: str, start: int) -> float:
-        """Log-probability of the characters of a line from ``start`` on."""
-        total = 0.0
-        for k in range(start, len(line)):
+    def spell(self, word: str) -> float:
+        """Log-probability of a word's characters and the space after it."""
+        line, total = f" {word} ", 0.0
+        for k in range(1, len(line)):
             gram = line[max(0, k + 1 - ORDER) : k + 1]
             while (weight := self.arcs.get(gram)) is None:
                 total += self.failure.get(gram[:-1], 0.0)
@@ -113,52 +125,44 @@ class BackoffAutomaton:
             total += weight
         return total
 
-    def read(self, words: pa.DictionaryArray, starts: np.ndarray) -> np.ndarray:
-        """Log-probability of every word after the ones before it in its text.
-
-        Only a word's first characters depend on the state that the word before
-        it has left, so the rest of a word is followed once.
-        """
-        spelled = [f" {word} " for word in words.dictionary.to_pylist()]
-        rest = np.array([self.follow(line, ORDER - 1) for line in spelled])
-        whole = np.array([max(self.counts.get(line[1:-1], 0) - DISCOUNT, 0) for line in spelled]) / max(self.tokens, 1)
-        opening, left = (pa.array(parts, pa.string()).dictionary_encode() for parts in ([s[1 : ORDER - 1] for s in spelled], [START_STATE] + [s[1 - ORDER :] for s in spelled]))
-        word = words.indices.to_numpy()
-        state = np.roll(word, 1) + 1
-        state[starts] = 0
-        steps = left.indices.to_numpy()[state].astype(np.int64) * len(opening.dictionary) + opening.indices.to_numpy()[word]
-        distinct, step = np.unique(steps, return_inverse=True)
-        states, openings = left.dictionary.to_pylist(), opening.dictionary.to_pylist()
-        first = [states[s] + openings[o] for s, o in zip(*(x.tolist() for x in np.divmod(distinct, len(openings))))]
-        lengths = [len(states[s]) for s in (distinct // len(openings)).tolist()]
-        spelling = np.array(list(map(self.follow, first, lengths)))[step] + rest[word] + self.spelled_share
+    def read(self, words: pa.Array, before: np.ndarray, after: np.ndarray, often: np.ndarray) -> np.ndarray:
+        """Log-probability of the word ``after`` the one ``before`` it, for pairs that occur so ``often`` in the training texts."""
+        names = words.to_pylist()
+        n, followed, types = np.array([self.words.get(name, (0, 0, 0)) for name in names], float).T
+        spelled = np.array([self.spell(name) for name in names]) + self.spelled_share
+        backoff = np.where(followed > 0, DISCOUNT * types / np.maximum(followed, 1), 1.0)
         with np.errstate(divide="ignore"):
-            return np.logaddexp(np.log(whole[word]), spelling * math.log(10)) / math.log(10)
+            share = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 0) / max(self.tokens, 1)), spelled * math.log(10))
+            seen = np.log(np.maximum(often - DISCOUNT, 0) / np.maximum(followed, 1)[before])
+        return np.logaddexp(seen, np.log(backoff)[before] + share[after]) / math.log(10)
 
 
 def count_keys(texts: DataFrame) -> DataFrame:
-    """(key, n): how often words and n-grams of characters occur in ``text``."""
+    """(key, n): how often words, pairs of words and n-grams of characters occur in ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.column(0).to_pylist()
             for start, end in groups_of_texts(found, COUNTED_CHARS):
-                words, _, line = read_words(found[start:end])
-                grams = count_grams(line)
-                keys = pa.concat_arrays([words.dictionary, pa.array([GRAM + gram for gram in grams], pa.string())])
-                times = np.concatenate([np.bincount(words.indices.to_numpy()), np.fromiter(grams.values(), np.int64, len(grams))])
+                words, _ = read_words(found[start:end])
+                times = np.bincount(words.indices.to_numpy())
+                pairs, *_, ended = word_pairs(words)
+                grams = count_grams(words.dictionary, times)
+                keys = pa.concat_arrays([words.dictionary, pairs, pa.array([GRAM + gram for gram in grams], pa.string())])
+                times = np.concatenate([times, np.bincount(ended), np.fromiter(grams.values(), np.int64, len(grams))])
                 yield pa.RecordBatch.from_arrays([keys, pa.array(times, pa.int64())], names=["key", "n"])
 
     return texts.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def trained_counts(texts: DataFrame) -> DataFrame:
-    """(key, n, total, types): counts of keys, and of the characters that follow an n-gram."""
-    counts = count_keys(texts)
-    grams = counts.where(F.col("key").startswith(GRAM))
-    contexts = grams.select(F.expr("substring(key, 1, length(key) - 1)").alias("key"), F.lit(0).alias("n"), F.col("n").alias("total"), F.lit(1).alias("types"))
-    alone = counts.select("key", "n", F.lit(0).alias("total"), F.lit(0).alias("types"))
-    return alone.unionAll(contexts).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "total", "types")])
+def trained_counts(counts: DataFrame) -> DataFrame:
+    """(key, n, total, types): counts of keys, and of what follows a word or an n-gram."""
+    is_gram, is_pair = F.col("key").startswith(GRAM), F.col("key").contains(" ") & ~F.col("key").startswith(GRAM)
+    context = F.when(is_gram, F.expr("substring(key, 1, length(key) - 1)")).otherwise(F.substring_index("key", " ", 1))
+    contexts = counts.where(F.col("key").contains(" ")).select(context.alias("key"), F.lit(0).alias("n"), F.col("n").alias("total"), F.lit(1).alias("types"))
+    alone = counts.select("key", "n", F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("types"))
+    followed = alone.where(~is_pair).unionAll(contexts).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "total", "types")])
+    return followed.unionAll(alone.where(is_pair))
 
 
 def score_texts(docs: DataFrame, training: Column, column: str = "text") -> DataFrame:
@@ -166,11 +170,13 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
 
     The model learns from the rows that meet the ``training`` condition.
     """
-    shared_dir(docs.sparkSession)
     new = T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
     docs = docs.drop(*new.names, "train_tokens")
-    model = trained_counts(docs.where(training).select(text_of(column).alias("text"))).checkpoint()
-    is_word = ~F.col("key").startswith(GRAM)
+    # Stored once, as the model reads the counts several times.
+    folder = new_run_dir(docs.sparkSession, "counts")
+    count_keys(docs.where(training).select(text_of(column).alias("text"))).write.parquet(folder)
+    model = trained_counts(docs.sparkSession.read.schema("key string, n long").parquet(folder))
+    is_word = ~F.col("key").contains(" ")
     tokens, types = (x or 0 for x in model.where(is_word & (F.col("n") > 0)).agg(F.sum("n"), F.count("*")).first())
     size = docs.agg(F.sum(F.octet_length(text_of(column)))).first()[0] or 0
 
@@ -178,21 +184,30 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
     dealt = docs.withColumn("_block", block)
 
     def held_keys(table: pa.Table) -> pa.Table:
-        words, _, line = read_words([text or "" for text in table[column].to_pylist()])
-        grams = count_grams(line)
+        words, _ = read_words([text or "" for text in table[column].to_pylist()])
+        grams = count_grams(words.dictionary, np.bincount(words.indices.to_numpy()))
         grams = pa.array([GRAM + gram for gram in {gram[:-1] for gram in grams}.union(grams)], pa.string())
-        keys = pa.concat_arrays([words.dictionary, grams])
+        keys = pa.concat_arrays([words.dictionary, word_pairs(words)[0], grams])
         return pa.table({"block": pa.repeat(table["_block"][0], len(keys)), "key": keys})
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        keys, *counts = (known[c].to_pylist() for c in ("key", "n", "total", "types"))
-        grams = {key[1:]: of for key, *of in zip(keys, *counts) if key.startswith(GRAM)}
-        often = {key: n for key, n in zip(keys, counts[0]) if not key.startswith(GRAM)}
-        words, starts, _ = read_words([text or "" for text in texts[column].to_pylist()])
+        is_gram = pc.starts_with(known["key"], GRAM)
+        is_pair = pc.and_not(pc.match_substring(known["key"], " "), is_gram)
+        known_pairs, known = known.filter(is_pair), known.filter(pc.invert(is_pair))
+        grams, often = {}, {}
+        for key, *counts in zip(*(known[c].to_pylist() for c in ("key", "n", "total", "types"))):
+            if key.startswith(GRAM):
+                grams[key[1:]] = counts
+            else:
+                often[key] = counts
+        words, starts = read_words([text or "" for text in texts[column].to_pylist()])
         word = words.indices.to_numpy()
-        seen = np.array([often.get(w, 0) for w in words.dictionary.to_pylist()])
+        pairs, before, after, ended = word_pairs(words)
+        place = pc.fill_null(pc.index_in(pairs, known_pairs["key"].combine_chunks()), len(known_pairs)).to_numpy()
+        together = np.append(known_pairs["n"].to_numpy(), 0)[place]
+        seen = np.array([often.get(w, (0,))[0] for w in words.dictionary.to_pylist()])
         by_token = [np.ones(len(word), np.int64), seen[word] > 0, np.log10((seen + 1) / (tokens + types + 1))[word]]
-        by_token.append(BackoffAutomaton(grams, often, tokens, types).read(words, starts))
+        by_token.append(BackoffAutomaton(grams, often, tokens, types).read(words.dictionary, before, after, together)[ended])
         out = texts.drop_columns(["_block"])
         for field, values in zip(new, by_token):
             kind = pa.int64() if field.dataType == T.LongType() else pa.float64()
