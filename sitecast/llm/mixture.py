@@ -11,6 +11,10 @@ than one of ``SMALL`` times the largest, and weights are bounded: the cells abov
 the bound hold less than ``TAIL`` of the mixture. They are trimmed to it and kept
 whole, and the others are raked again.
 
+Targets can conflict, as where a source occurs in one language only and the two
+have different targets. Raking then ends with the topics at their targets, languages
+nearer to theirs than sources; categories that miss a target are logged as warnings.
+
 Defined results: null sources, languages and topics are categories of their
 own; empty texts have no tokens, count for no margin and keep their cell's
 probability; equal rows share one draw; an empty table gives no rows; an input
@@ -19,6 +23,7 @@ column named like an output column is replaced.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 
@@ -38,6 +43,10 @@ TAIL = 0.01
 # Raking ends when no margin is further than this from its target.
 TOLERANCE = 0.005
 MAX_SWEEPS = 50
+# Missed targets that are logged one by one, the largest first.
+LOGGED = 20
+
+log = logging.getLogger(__name__)
 
 
 def content_topic(text: Column) -> Column:
@@ -108,6 +117,18 @@ def weight_bound(weights: DataFrame) -> float:
     return 1.0
 
 
+def missed_targets(weights: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """(margin, category, share, held): categories whose share of the mixture is not their target."""
+    total = weights.agg(F.sum(F.col("tokens") * F.col("weight"))).first()[0]
+    missed = None
+    for margin, target in targets.items():
+        held = weights.groupBy(F.col(margin).alias("_category")).agg((F.sum(F.col("tokens") * F.col("weight")) / total).alias("held"))
+        found = held.join(target, F.col("_category").eqNullSafe(F.col("category"))).where(F.abs(F.col("held") - F.col("share")) > TOLERANCE * F.col("share"))
+        found = found.select(F.lit(margin).alias("margin"), F.col("category").cast("string"), "share", "held")
+        missed = found if missed is None else missed.unionAll(found)
+    return missed
+
+
 def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | None = None, evenness: Mapping[str, float] = EVENNESS) -> DataFrame:
     """Add ``topic`` (if missing), ``n_tokens``, ``probability`` and ``sampled`` to every row.
 
@@ -127,6 +148,9 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | Non
     bound = weight_bound(weights)
     if weights.where(F.col("weight") > bound).count():
         weights = raked_weights(weights, targets, bound)
+    missed = missed_targets(weights, targets).orderBy(F.desc(F.abs(F.col("held") - F.col("share")))).limit(LOGGED).collect()
+    for row in missed:
+        log.warning("%s %r has %.4g of the tokens, not its target of %.4g", row.margin, row.category, row.held, row.share)
     chances = weights.select(*[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / bound).alias("_chance"))
     same_cell = [docs[m].eqNullSafe(chances[f"_{m}"]) for m in margins]
     draw = F.pmod(F.xxhash64("doc_id", text_of()), F.lit(1 << 30)) / F.lit(float(1 << 30))
