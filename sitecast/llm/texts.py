@@ -7,7 +7,7 @@ from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,3 +76,16 @@ def with_computed(
 
     wide = docs.select(*[F.col(f"`{c}`") for c in kept.columns], text_of(column).alias(source))
     return wide.mapInArrow(run, T.StructType(kept.schema.fields + fields.fields))
+
+
+def top_rows(rows: DataFrame, keys: list[str], order: list[Column], top: int, parts: int = 64) -> DataFrame:
+    """The first ``top`` rows of each group in ``order``, with their ``rank`` from 1.
+
+    Each group is cut to its leaders in ``parts`` parts first, so that no task sorts a whole group.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    part = F.pmod(F.xxhash64(*columns), F.lit(parts)).alias("_part")
+    for groups in ([*keys, "_part"], keys):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        rows = rows.select(*columns, part).withColumn("rank", place.cast("long")).where(F.col("rank") <= top).drop("_part")
+    return rows
