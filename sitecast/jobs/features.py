@@ -29,6 +29,12 @@ def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and fill rate of each site through the hours of each day."""
+    columns = ["attempt_id", "attempt_date", "attempt_time", "delivery_status", "pudo_id"]
+    return occupancy.hourly_occupancy(read_table(spark, data_dir, "delivery_attempts", columns), read_table(spark, data_dir, "pickup_sites"))
+
+
 def occupancy_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed site-days whose stored occupancy no longer matches the attempts."""
     return occupancy.occupancy_restatement(
@@ -123,6 +129,15 @@ def geospatial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_success_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature view of home-delivery success around each site."""
+    return geospatial.delivery_success_features(
+        read_table(spark, data_dir, "delivery_attempts", ["tracking_number", "attempt_date", "attempt_number", "delivery_status"]),
+        read_table(spark, data_dir, "parcels", ["tracking_number", "created_date", "destination_lat", "destination_lon"]),
+        _sites(spark, data_dir),
+    )
+
+
 def feature_views(spark: SparkSession, data_dir: str) -> plans.FeatureViews:
     """All three feature views over the tables below ``data_dir``."""
     return plans.build_feature_views(
@@ -425,3 +440,34 @@ LEFT JOIN profile p ON w.pudo_id = p.pudo_id
 LEFT JOIN nearby n ON w.pudo_id = n.pudo_id
 LEFT JOIN demand d ON w.pudo_id = d.pudo_id AND w.date = d.date
 """
+
+HOURLY_OCCUPANCY_SQL = f"""
+WITH timed AS (
+    SELECT pudo_id, attempt_date AS date, attempt_id,
+        min(CASE WHEN regexp_matches(attempt_time, '^\\s*([01]?[0-9]|2[0-3]):[0-5][0-9]\\s*$')
+            THEN CAST(trim(split_part(attempt_time, ':', 1)) AS INT) * 60 + CAST(trim(split_part(attempt_time, ':', 2)) AS INT) END) AS minute
+    FROM delivery_attempts WHERE delivery_status = 'DELIVERED_TO_PUDO' GROUP BY ALL),
+days AS ({DAILY_OCCUPANCY_SQL}),
+hours AS (
+    SELECT d.pudo_id, d.date, CAST(h.hour AS INT) AS hour,
+        (SELECT count(*) FROM timed t WHERE t.pudo_id = d.pudo_id AND t.date = d.date AND coalesce(t.minute // 60, 23) = h.hour) AS deliveries
+    FROM days d CROSS JOIN range(24) h(hour))
+SELECT pudo_id, date, hour, deliveries, CAST(sum(deliveries) OVER so_far AS BIGINT) AS deliveries_so_far,
+    CASE WHEN capacity <> 0 THEN CAST(sum(deliveries) OVER so_far AS DOUBLE) / capacity END AS fill_rate
+FROM hours JOIN pickup_sites USING (pudo_id) WINDOW so_far AS (PARTITION BY pudo_id, date ORDER BY hour)
+"""
+
+DELIVERY_SUCCESS_FEATURES_SQL = """
+WITH attempts AS (
+    SELECT tracking_number, attempt_date, attempt_number, bool_or(delivery_status = 'DELIVERED_TO_CUSTOMER') AS reached
+    FROM delivery_attempts WHERE delivery_status IN ('ATTEMPTED', 'DELIVERED_TO_CUSTOMER') GROUP BY ALL),
+placed AS (
+    SELECT a.*, (SELECT min(struct_pack(lat := p.destination_lat, lon := p.destination_lon)) FROM parcels p
+        WHERE p.tracking_number = a.tracking_number AND p.created_date = a.attempt_date - CAST(a.attempt_number - 1 AS INT)) AS place
+    FROM attempts a)
+SELECT s.pudo_id, a.attempt_date AS date, a.attempt_date AS updated_at, count(*) AS home_attempts, count(*) FILTER (WHERE reached) AS home_deliveries,
+    count(*) FILTER (WHERE reached) / count(*) AS success_rate
+FROM placed a JOIN pickup_sites s ON 2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(s.latitude - a.place.lat) / 2), 2)
+    + cos(radians(a.place.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - a.place.lon) / 2), 2)))) <= 1000
+GROUP BY ALL
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitecast.jobs import features
+from sitecast.plans import drift
 from sitecast.plans import monitoring as plans
 from sitecast.sources.tables import read_table
 
@@ -75,6 +77,20 @@ def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.metrics_summary(plans.inference_metrics(_pred(spark, data_dir)))
 
 
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature and the label moved from the training period to the latest days."""
+    return drift.drift_report(*_dataset_periods(spark, data_dir))
+
+
+def concept_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fill rate's dependence on each model feature changed between the same periods."""
+    return drift.concept_drift_report(*_dataset_periods(spark, data_dir))
+
+
+def _dataset_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return features.leak_free_training_dataset(spark, data_dir), features.split_bounds(spark, data_dir)
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, source tables registered as views under their names)
 # stating what the jobs above return. Tests compare each job with its SQL.
@@ -176,3 +192,45 @@ SELECT prediction_date, model_version, count(*) FILTER (predicted_fill_rate > 0.
 FROM fill_predictions p LEFT JOIN (SELECT pudo_id, date AS prediction_date, fill_rate FROM actuals) a USING (pudo_id, prediction_date)
 GROUP BY ALL
 """
+
+_PERIODS_CTE = f"""dataset AS ({features.LEAK_FREE_TRAINING_DATASET_SQL}),
+bounds AS ({features.SPLIT_BOUNDS_SQL}),
+long AS (
+    SELECT b.split, u.* FROM (
+        UNPIVOT (SELECT date, fill_rate AS label, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in drift.DRIFT_COLUMNS)} FROM dataset)
+        ON {", ".join(drift.DRIFT_COLUMNS)} INTO NAME feature VALUE x) u
+    JOIN bounds b ON u.date BETWEEN b.start_date AND b.end_date WHERE b.split IN ('train', 'test')),
+names AS (SELECT unnest({drift.DRIFT_COLUMNS}) AS feature)"""
+
+DRIFT_REPORT_SQL = f"""
+WITH {_PERIODS_CTE},
+stats AS (
+    SELECT feature, count(*) FILTER (WHERE split = 'train') AS n1, count(*) FILTER (WHERE split = 'test') AS n2,
+        avg(x) FILTER (WHERE split = 'train') AS m1, avg(x) FILTER (WHERE split = 'test') AS m2,
+        count(DISTINCT x) FILTER (WHERE split = 'train') AS different, stddev_pop(x) FILTER (WHERE split = 'train') AS deviation
+    FROM long GROUP BY feature),
+points AS (
+    SELECT feature, x, sum(count(*) FILTER (WHERE split = 'train')) OVER up AS c1, sum(count(*) FILTER (WHERE split = 'test')) OVER up AS c2,
+        lead(x) OVER (PARTITION BY feature ORDER BY x) - x AS width
+    FROM long GROUP BY feature, x WINDOW up AS (PARTITION BY feature ORDER BY x)),
+areas AS (SELECT feature, sum(abs(c1 / nullif(n1, 0) - c2 / nullif(n2, 0)) * width) AS area FROM points JOIN stats USING (feature) GROUP BY feature)
+SELECT feature, coalesce(n1, 0) AS baseline_values, coalesce(n2, 0) AS recent_values, m1 AS baseline_mean, m2 AS recent_mean,
+    CASE WHEN different > 1 AND n2 > 0 THEN coalesce(area, 0) / deviation END AS drift
+FROM names LEFT JOIN stats USING (feature) LEFT JOIN areas USING (feature)
+"""
+
+CONCEPT_DRIFT_REPORT_SQL = f"""
+WITH {_PERIODS_CTE},
+lines AS (
+    SELECT feature, split, count(*) AS n, CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(label, x) END AS slope,
+        avg(label) - regr_slope(label, x) * avg(x) AS base, stddev_pop(label) AS deviation, count(DISTINCT label) AS different
+    FROM long GROUP BY feature, split),
+gaps AS (
+    SELECT r.feature, sqrt(avg(pow((b.base + b.slope * r.x) - (t.base + t.slope * r.x), 2))) AS gap
+    FROM long r JOIN lines b ON b.feature = r.feature AND b.split = 'train' JOIN lines t ON t.feature = r.feature AND t.split = 'test'
+    WHERE r.split = 'test' GROUP BY r.feature)
+SELECT feature, coalesce(b.n, 0) AS baseline_rows, coalesce(t.n, 0) AS recent_rows, b.slope AS baseline_slope, t.slope AS recent_slope,
+    CASE WHEN b.slope IS NOT NULL AND t.slope IS NOT NULL AND b.different > 1 THEN gap / b.deviation END AS drift
+FROM (SELECT * FROM names WHERE feature <> 'fill_rate') LEFT JOIN (FROM lines WHERE split = 'train') b USING (feature)
+    LEFT JOIN (FROM lines WHERE split = 'test') t USING (feature) LEFT JOIN gaps USING (feature)
+"""

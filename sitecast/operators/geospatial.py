@@ -81,4 +81,33 @@ def geospatial_features(demand: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
+# Statuses of an attempt at the customer's address: not at home, and handed over.
+HOME_STATUSES = ("ATTEMPTED", "DELIVERED_TO_CUSTOMER")
+
+
+def delivery_success_features(attempts: DataFrame, parcels: DataFrame, sites: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:
+    """Home attempts within the radius of each site and the share that reached the customer, per site-day.
+
+    Repeated rows of an attempt (same parcel, day and number) are one attempt,
+    successful if any of them is. Tracking numbers are used again, so the parcel
+    is the one created ``attempt_number - 1`` days before; of several rows the
+    smallest destination counts. Attempts are added up by day and destination
+    before the radius join, so that a busy address is one point a day.
+    """
+    home = attempts.filter(F.col("delivery_status").isin(*HOME_STATUSES))
+    once = home.groupBy("tracking_number", "attempt_date", "attempt_number").agg(F.max(F.col("delivery_status") == HOME_STATUSES[1]).alias("_reached"))
+    created = F.expr("date_sub(attempt_date, cast(attempt_number - 1 AS int))")
+    destinations = parcels.groupBy("tracking_number", "created_date").agg(F.min(F.struct("destination_lat", "destination_lon")).alias("_to"))
+    placed = once.withColumn("created_date", created).join(destinations, ["tracking_number", "created_date"])
+    points = placed.groupBy(F.col("attempt_date").alias("date"), F.col("_to.destination_lat").alias("_plat"), F.col("_to.destination_lon").alias("_plon")).agg(
+        F.count("*").alias("_tried"), F.count_if("_reached").alias("_done")
+    )
+    targets = sites.select("pudo_id", F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
+    near = radius_join(points, targets, radius_m, "_plat", "_plon", "_slat", "_slon", "_dist")
+    sums = near.groupBy("pudo_id", "date").agg(F.sum("_tried").alias("home_attempts"), F.sum("_done").alias("home_deliveries"))
+    return sums.select(
+        "pudo_id", "date", F.col("date").alias("updated_at"), "home_attempts", "home_deliveries", (F.col("home_deliveries") / F.col("home_attempts")).alias("success_rate")
+    )
+
+
 GEOSPATIAL_COLUMNS = ["num_nearby_competing_pudos", "total_nearby_pudo_capacity", "daily_parcel_demand", "demand_capacity_ratio"]

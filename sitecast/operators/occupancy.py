@@ -39,6 +39,34 @@ def daily_occupancy(attempts: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def hourly_occupancy(attempts: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per (pudo_id, date) of :func:`daily_occupancy` and hour of the day.
+
+    An attempt counts once, in the hour of the earliest valid time (H:MM or
+    HH:MM) of its rows; one without a valid time counts in the last hour, since
+    it is only known to be delivered when the day is closed. The 24 counts of a
+    site-day are added up within one row, so hours without deliveries cost
+    nothing before the end and need no window.
+    """
+    parts = [F.regexp_extract("attempt_time", r"^\s*([01]?\d|2[0-3]):([0-5]\d)\s*$", k) for k in (1, 2)]
+    minute = F.when(parts[0] != "", parts[0].cast("int") * 60 + parts[1].cast("int"))
+    delivered = attempts.filter((F.col("delivery_status") == DELIVERED_TO_SITE) & F.col("pudo_id").isNotNull() & F.col("attempt_id").isNotNull())
+    once = delivered.groupBy("pudo_id", F.col("attempt_date").alias("date"), "attempt_id").agg(F.min(minute).alias("minute"))
+    hour = F.coalesce((F.col("minute") / 60).cast("int"), F.lit(23))
+    by_hour = F.array(*[F.count_if(hour == k) for k in range(24)]).alias("by_hour")
+    counts = once.groupBy("pudo_id", "date").agg(by_hour).join(sites.select("pudo_id", "capacity"), "pudo_id")
+    hours = counts.select("pudo_id", "date", "capacity", "by_hour", F.posexplode("by_hour").alias("hour", "deliveries"))
+    so_far = F.expr("aggregate(slice(by_hour, 1, hour + 1), 0L, (sum, n) -> sum + n)")
+    return hours.withColumn("deliveries_so_far", so_far).select(
+        "pudo_id",
+        "date",
+        "hour",
+        "deliveries",
+        "deliveries_so_far",
+        F.when(F.col("capacity") != 0, F.col("deliveries_so_far") / F.col("capacity")).cast("double").alias("fill_rate"),
+    )
+
+
 def occupancy_restatement(stored: DataFrame, attempts: DataFrame, sites: DataFrame) -> DataFrame:
     """Closed site-days whose stored deliveries differ from a recount.
 
