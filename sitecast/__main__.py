@@ -14,11 +14,11 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from sitecast.jobs import allocation, daily, features, model, monitoring, quality
+from sitecast.jobs import allocation, backlog, daily, features, model, monitoring, quality, refresh, retraining
 from sitecast.session import build_session
 from sitecast.streaming import daily_streams
 
-MODULES = (features, monitoring, quality, allocation, daily, model, daily_streams)
+MODULES = (features, monitoring, quality, allocation, daily, backlog, refresh, model, retraining, daily_streams)
 
 
 def available_jobs() -> dict:

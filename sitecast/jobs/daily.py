@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import re
 from dataclasses import fields
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.operators.occupancy import daily_occupancy
+from sitecast.operators.occupancy import daily_occupancy, occupancy_restatement
 from sitecast.plans import daily as plans
 from sitecast.plans.features import FeatureViews, build_feature_views, training_dataset, training_spine
-from sitecast.plans.monitoring import evaluation_metrics
+from sitecast.plans.monitoring import actuals, evaluation_metrics
 from sitecast.schemas import DATE_PARTITION, LOAD_LOG, TABLES
-from sitecast.session import new_run_dir
+from sitecast.session import new_run_dir, shared_dir
 from sitecast.sources.tables import read_table
-from sitecast.sources.warehouse import Warehouse, children, path_exists
+from sitecast.sources.warehouse import Warehouse, children, cluster_by_date, path_exists
 
 SUCCESS = "SUCCESS"
 
@@ -39,12 +39,15 @@ def _lit_date(day) -> F.Column:
 
 def append_log(wh: Warehouse, day, phase: str, records: int, clock: datetime, notes: str | None = None) -> int:
     """Append one load-log row (log id = largest + 1) and return its id."""
-    next_id = wh.read("load_log").agg(F.coalesce(F.max("log_id"), F.lit(0)) + 1).first()[0]
-    row = wh.spark.createDataFrame(
-        [(int(next_id), datetime.strptime(str(day), "%Y-%m-%d").date(), clock, phase, int(records), SUCCESS, notes)], LOAD_LOG
-    )
-    wh.append("load_log", row)
-    return int(next_id)
+    return append_logs(wh, {str(day): records}, phase, clock, notes)
+
+
+def append_logs(wh: Warehouse, records: dict[str, int], phase: str, clock: datetime, notes: str | None = None) -> int:
+    """Append one load-log row for each day of ``records`` in one write; returns the first one's id."""
+    first = int(wh.read("load_log").agg(F.coalesce(F.max("log_id"), F.lit(0)) + 1).first()[0])
+    rows = [(first + k, date.fromisoformat(day), clock, phase, int(n), SUCCESS, notes) for k, (day, n) in enumerate(sorted(records.items()))]
+    wh.append("load_log", wh.spark.createDataFrame(rows, LOAD_LOG))
+    return first
 
 
 # -- read-only reports of the cycle ------------------------------------------
@@ -190,9 +193,8 @@ def backfill_actuals(spark: SparkSession, data_dir: str, store_dir: str | None =
     preds = wh.read("fill_predictions")
     occ = wh.read("site_occupancy")
     to_fill = preds if overwrite else preds.filter(F.col("actual_fill_rate").isNull())
-    touched = to_fill.select("pudo_id", "prediction_date").join(
-        occ.select("pudo_id", F.col("date").alias("prediction_date")), ["pudo_id", "prediction_date"], "left_semi"
-    ).select("prediction_date").distinct()
+    known = actuals(occ).filter(F.col("fill_rate").isNotNull()).select("pudo_id", F.col("date").alias("prediction_date"))
+    touched = to_fill.join(known, ["pudo_id", "prediction_date"], "left_semi").select("prediction_date").distinct()
     affected = preds.join(touched, "prediction_date", "left_semi")
     wh.replace_partitions("fill_predictions", plans.with_actuals(affected, occ, overwrite))
     return wh.read("fill_predictions")
@@ -219,6 +221,45 @@ def rollback_days(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return spark.createDataFrame(results, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def late_data_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None, clock: datetime | None = None) -> DataFrame:
+    """Correct stored occupancy that late, repeated or missing attempts made wrong.
+
+    Each site-day whose stored deliveries differ from a recount gets one row with
+    the recount, or none; its predictions get the corrected actual and error.
+    Returns one row per date. Predictions are written before occupancy: a run that
+    stops in between finds the same site-days again.
+    """
+    shared_dir(spark)
+    wh = Warehouse.open(spark, store_dir, seed_dir=data_dir, tables=("pickup_sites", "delivery_attempts", "site_occupancy", "fill_predictions"))
+    stored = wh.read("site_occupancy")
+    wrong = occupancy_restatement(stored, wh.read("delivery_attempts"), wh.read("pickup_sites")).checkpoint()
+    keys = wrong.select("pudo_id", F.col("date").alias("prediction_date"), F.col("current_fill_rate").alias("_rate"), F.lit(True).alias("_wrong"))
+    dates = wrong.select(F.col("date").alias("prediction_date")).distinct()
+    preds = wh.read("fill_predictions").join(dates, "prediction_date", "left_semi").join(keys, ["pudo_id", "prediction_date"], "left")
+    error = F.when(F.col("_wrong"), F.col("predicted_fill_rate") - F.col("_rate")).otherwise(F.col("prediction_error"))
+    of_predictions = preds.groupBy(F.col("prediction_date").alias("date")).agg(
+        F.count("_wrong").alias("predictions_updated"), F.avg(F.abs("prediction_error")).alias("mae_before"), F.avg(F.abs(error)).alias("mae_after")
+    )
+    before, after = F.col("stored_deliveries").isNotNull(), F.col("current_deliveries").isNotNull()
+    counts = {"site_days_added": after & ~before, "site_days_changed": after & before, "site_days_removed": before & ~after}
+    report = wrong.groupBy("date").agg(*[F.count_if(c).alias(n) for n, c in counts.items()]).join(of_predictions, "date", "left")
+    report = report.select("date", *counts, F.coalesce("predictions_updated", F.lit(0)).alias("predictions_updated"), "mae_before", "mae_after")
+    rows = report.collect()  # one a date
+    if rows:
+        actual = F.when(F.col("_wrong"), F.col("_rate")).otherwise(F.col("actual_fill_rate"))
+        wh.replace_partitions("fill_predictions", preds.withColumns({"actual_fill_rate": actual, "prediction_error": error}))
+        right = stored.join(wrong, "date", "left_semi").join(wrong, ["pudo_id", "date"], "left_anti")
+        recounted = wrong.filter(after).select(
+            "pudo_id",
+            "date",
+            F.col("current_deliveries").alias("daily_deliveries"),
+            F.col("current_fill_rate").alias("fill_rate"),
+            F.lit(clock or now()).cast("timestamp_ntz").alias("created_at"),
+        )
+        wh.replace_days("site_occupancy", right.unionByName(recounted), [row.date for row in rows])
+    return spark.createDataFrame(rows, report.schema)
+
+
 def initial_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the six landing tables whole into the warehouse, replacing what
     was there, and check every loaded table against its source count.
@@ -303,6 +344,16 @@ def evaluate_day(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return spark.createDataFrame([tuple(row)], schema)
 
 
+# Column by which the rows of a published view are stored, as in 202506.
+STORED_MONTH = "stored_month"
+
+
+def write_view(df: DataFrame, path: str, mode: str = "static") -> None:
+    """Write rows of a feature view, stored by month; with ``dynamic`` only the months of ``df`` are replaced."""
+    stored = cluster_by_date(df.withColumn(STORED_MONTH, F.year("date") * 100 + F.month("date")), STORED_MONTH)
+    stored.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(STORED_MONTH).parquet(path)
+
+
 def feature_view_publish(
     spark: SparkSession, data_dir: str, version: str, store_dir: str | None = None, allow_overwrite: bool = False
 ) -> DataFrame:
@@ -320,7 +371,7 @@ def feature_view_publish(
         existed = path_exists(spark, path)
         written = allow_overwrite or not existed
         if written:
-            df.write.mode("overwrite").parquet(path)
+            write_view(df, path)
         rows = spark.read.parquet(path).count()
         results.append((view_name, version, rows, written))
     return spark.createDataFrame(
@@ -350,6 +401,9 @@ def published_training_dataset(
     """
     wh = Warehouse.open(spark, store_dir)
     names = [field.name for field in fields(FeatureViews)]
+    unknown = set(pins or {}) - {f"{name}_features" for name in names}
+    if unknown:
+        raise ValueError(f"no feature view is called {', '.join(sorted(unknown))}")
     published = {name: children(spark, wh.path("features", f"{name}_features")) for name in names}
     if not any(published.values()):
         feature_view_publish(spark, data_dir, "1.0", wh.root)

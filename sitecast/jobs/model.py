@@ -62,6 +62,17 @@ def inputs_version(source: str, tables: tuple[DataFrame, ...]) -> str:
     return f"v{latest:%Y%m%d_%H%M%S}_{digest}" if latest else f"v0_{digest}"
 
 
+def current_dataset(wh: Warehouse, data_dir: str, version: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Occupancy and the leak-free training set, stored once for each state of the tables.
+
+    Each table is read from the warehouse if it is there, so that days closed there
+    are learned from, else from the landing folder. ``version`` pins a stored set.
+    """
+    sites, parcels, occ = tables = tuple(wh.current(name, data_dir) for name in TRAINING_TABLES)
+    version = version or inputs_version(f"{wh.root} {data_dir}", tables)
+    return occ, snapshot(wh, "leak_free_training_dataset", version, leak_free_dataset(training_spine(occ), sites, parcels, occ))
+
+
 def train(
     spark: SparkSession,
     data_dir: str,
@@ -73,16 +84,12 @@ def train(
 ) -> TrainingResult:
     """Build, split, fit, evaluate, save and (if it passes) promote a model.
 
-    Reads the warehouse's tables where it holds all three, so days closed there
-    are learned from, else the landing folder. ``periods`` sets the lengths of
+    ``periods`` sets the lengths of
     the splits (``train_days``, ``val_days``, ``test_days``), ``dataset`` pins a
     stored dataset version and ``params`` changes the boosting settings.
     """
     wh = Warehouse.open(spark, store_dir)
-    managed = all(wh.exists(name) for name in TRAINING_TABLES)
-    sites, parcels, occ = tables = _tables(spark, wh if managed else data_dir)
-    version = dataset or inputs_version(wh.root if managed else data_dir, tables)
-    stored = snapshot(wh, "leak_free_training_dataset", version, leak_free_dataset(training_spine(occ), sites, parcels, occ))
+    occ, stored = current_dataset(wh, data_dir, dataset)
     bounds_df = split_bounds(occ, **(periods or {}))
     bounds = bounds_df.collect()
     splits = temporal_split(stored, bounds_df)

@@ -49,7 +49,7 @@ def drift_report(dataset: DataFrame, bounds: DataFrame, features: list[str] = DR
     ranged = values.join(F.broadcast(cuts), "feature").withColumn("range", F.size(F.filter("cuts", lambda cut: cut < F.col("x")))).drop("cuts")
     whole = Window.partitionBy("feature")
     earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [f(name) for name, _ in both for f in (lambda n: F.sum(n).alias(n), lambda n: F.sum(F.col(n) * F.col("x")).alias(f"{n}_sum"))]
+    sums = [F.sum(name).alias(name) for name, _ in both] + [F.sum(F.col(name) * F.col("x")).alias(f"{name}_sum") for name, _ in both]
     totals = ranged.groupBy("feature", "range").agg(F.min("x").alias("first"), *sums)
     starts = totals.select(
         "feature",

@@ -4,14 +4,18 @@ Mutable tables are partitioned by their business date, so a daily job
 rewrites only the dates it touches (dynamic partition overwrite) and date
 filters prune whole folders. A job never overwrites files it is reading: a
 rewrite that reads its own target is first written to a staging folder below
-the root and then copied over the target. A folder counts as written only once
-Spark has marked its write as complete, so a crashed first write is repeated.
+the root and then copied over the target.
+
+Replacing a whole table writes a new copy beside the old one. Readers take the
+newest copy that Spark has marked as complete, so a crash at any moment leaves the
+old rows in place. Older copies stay until whoever runs the warehouse removes them.
 
 Layout below ``root``::
 
-    tables/<name>/<date column>=<date>/part-*.parquet
+    tables/<name>/<copy>/<date column>=<date>/part-*.parquet
     datasets/<name>/<version>/
-    features/<view>/<version>/
+    features/<view>/<version>/stored_month=<month>/
+    quarantine/<name>/           rows that violate a declared key, by check
     models/<version>/           saved PipelineModel
     model_registry/             one row per saved model version
     model_alerts/               one row per model that failed the gate
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +38,9 @@ from sitecast.schemas import DATE_PARTITION, TABLES
 from sitecast.session import apply_conf, new_run_dir
 from sitecast.sources.tables import read_table
 
+# Dates that are emptied side by side, each by a small job of its own.
+DATES_AT_ONCE = 16
+
 
 class Warehouse:
     """Managed tables below ``root``; see the module docstring for the layout."""
@@ -57,8 +65,17 @@ class Warehouse:
         return wh
 
     # -- locations ---------------------------------------------------------
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+    def _copies(self, name: str) -> list[int]:
+        """Numbers of all copies of a table, complete or not."""
+        return sorted(int(copy) for copy in listed(self.spark, f"{self.root}/tables/{name}") if copy.isdigit())
+
+    def table_path(self, name: str) -> str | None:
+        """The newest complete copy of a table."""
+        for copy in reversed(self._copies(name)):
+            path = f"{self.root}/tables/{name}/{copy}"
+            if "_SUCCESS" in listed(self.spark, path):
+                return path
+        return None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -73,10 +90,17 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema and column order."""
-        return self._read_path(self.table_path(name), name)
+        path = self.table_path(name)
+        if path is None:
+            raise ValueError(f"the warehouse at {self.root} has no table {name}")
+        return self._read_path(path, name)
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.table_path(name))
+        return self.table_path(name) is not None
+
+    def current(self, name: str, data_dir: str) -> DataFrame:
+        """The managed table where the warehouse has it, else the landing table."""
+        return self.read(name) if self.exists(name) else read_table(self.spark, data_dir, name)
 
     # -- writing -----------------------------------------------------------
     def conform(self, name: str, df: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -92,25 +116,32 @@ class Warehouse:
             cols.append(value.cast(field.dataType).alias(field.name))
         return df.select(*cols)
 
-    def _write(self, name: str, df: DataFrame, mode: str, partition_mode: str) -> int:
+    def _write(self, name: str, df: DataFrame, mode: str, path: str) -> int:
         """Write ``df`` (already conformed) and return the rows written,
-        counted by an observation on the final plan of the write."""
+        counted by an observation on the final plan of the write. ``overwrite``
+        replaces only the dates that ``df`` holds."""
         part = DATE_PARTITION.get(name)
         if part:
             df = cluster_by_date(df, part)
         obs = Observation(f"{mode}_{name}_{uuid.uuid4().hex[:8]}")
-        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        (w.partitionBy(part) if part else w).parquet(self.table_path(name))
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", "dynamic" if part else "static")
+        (w.partitionBy(part) if part else w).parquet(path)
         return int(obs.get["rows"])
 
+    def _written_path(self, name: str) -> str:
+        """Where rows are added; a table that does not exist yet starts empty."""
+        if not self.exists(name):
+            self.overwrite(name, self.spark.createDataFrame([], TABLES[name]))
+        return self.table_path(name)
+
     def overwrite(self, name: str, df: DataFrame) -> int:
-        """Replace the whole table. ``df`` must not read the table itself
-        (use :meth:`rewrite` for that). Returns the rows written."""
-        return self._write(name, self.conform(name, df), "overwrite", "static")
+        """Replace the whole table with ``df``, which may read the table. Returns the rows written."""
+        path = f"{self.root}/tables/{name}/{max(self._copies(name), default=0) + 1}"
+        return self._write(name, self.conform(name, df), "errorifexists", path)
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows by column name; the count is observed during the write."""
-        return self._write(name, self.conform(name, df), "append", "dynamic")
+        return self._write(name, self.conform(name, df), "append", self._written_path(name))
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staged = self.staging_path(name)
@@ -123,29 +154,35 @@ class Warehouse:
     def replace_partitions(self, name: str, df: DataFrame) -> int:
         """Replace exactly the date partitions present in ``df``; others stay.
         ``df`` may read the table: it is staged first."""
-        return self._write(name, self._stage(name, df), "overwrite", "dynamic")
+        return self._write(name, self._stage(name, df), "overwrite", self._written_path(name))
+
+    def replace_days(self, name: str, df: DataFrame, days: Iterable[str]) -> dict[str, int]:
+        """Replace the rows of ``days`` with ``df``, which holds rows of these
+        dates only and may read the table. Returns the rows written by date."""
+        part, staged = DATE_PARTITION[name], self._stage(name, df)
+        written = {str(row[0]): row[1] for row in staged.groupBy(part).count().collect()}
+        if written:
+            self._write(name, staged, "overwrite", self._written_path(name))
+        self.empty_days(name, [day for day in map(str, days) if day not in written])
+        return written
 
     def replace_day(self, name: str, df: DataFrame, day: str) -> int:
         """Replace one date's rows with ``df``, which holds rows of that date
         only, or none, and must not read the table."""
-        written = self._write(name, self.conform(name, df), "overwrite", "dynamic")
+        written = self._write(name, self.conform(name, df), "overwrite", self._written_path(name))
         if not written:
             self.empty_days(name, [day])
         return written
 
     def empty_days(self, name: str, days: Iterable[str]) -> None:
-        """Delete all rows of the given dates; no other date's files change."""
-        part = DATE_PARTITION[name]
-        nothing = self.spark.createDataFrame([], TABLES[name]).drop(part)
-        for day in days:
-            path = f"{self.table_path(name)}/{part}={day}"
-            if listed(self.spark, path):
-                nothing.write.mode("overwrite").parquet(path)
-
-    def rewrite(self, name: str, df: DataFrame) -> int:
-        """Replace the whole table with ``df``, which may read the table."""
-        staged = self._stage(name, df)
-        return self.overwrite(name, staged)
+        """Delete all rows of the given dates, several dates at a time; no other date's files change."""
+        part, path = DATE_PARTITION[name], self.table_path(name)
+        stored = set(listed(self.spark, path)) if path else set()
+        folders = [folder for folder in (f"{part}={day}" for day in days) if folder in stored]
+        if folders:
+            nothing = self.spark.createDataFrame([], TABLES[name]).drop(part).coalesce(1)
+            with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+                list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(f"{path}/{folder}"), folders))
 
 
 def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
