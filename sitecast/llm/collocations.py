@@ -1,17 +1,18 @@
 """Phrases whose words stand together far more often than apart, per language.
 
-Two passes over the texts. The first hashes every word and every pair of words:
+Three passes over the texts. The first hashes every word and every pair of words:
 prefix sums of a polynomial give the fingerprint of any span by one subtraction.
 Batches add up their fingerprints, the shuffle adds up the batches, and those that
-reach the least count are marked in a filter of bounded size.
+reach the least count are marked in a filter of bounded size. The second pass does the
+same for longer phrases, but only where all parts are marked, since no phrase is more
+frequent than a part of it.
 
-The second pass looks at phrases whose pairs of words are all marked, since no phrase
-is more frequent than a part of it. Each batch keeps a pointer to one occurrence and
+The last pass looks at marked phrases only. Each batch keeps a pointer to one occurrence and
 reads the phrase there, so that final counts are by text and a collision of
 fingerprints cannot change them. Only phrases that may be frequent ever become text.
 
 The filter takes 16 bits a frequent fingerprint and ``FILTER_BITS`` at most. A fuller
-filter lets more rare phrases through to the second shuffle; results stay the same.
+filter lets more rare phrases through to the last shuffle; results stay the same.
 
 Defined results: null and empty texts have no words; a null language counts as
 ``und``; equal rows count as often as they occur; an empty table gives no rows.
@@ -40,7 +41,7 @@ COVERED = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
 # Bytes of text that are hashed at a time.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 2_500_000
 # Largest filter: 2 to this power bits, 32 MB.
 FILTER_BITS = 28
 UNKNOWN = "und"
@@ -62,16 +63,21 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarra
             yield words, text_fingerprints(words.known)[words.ids] + values[lang], lang, langs.dictionary.to_pylist()
 
 
-def counted_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counts_of(fingerprints: np.ndarray) -> pa.RecordBatch:
+    found, counts = np.unique(fingerprints, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["fingerprint", "n"])
+
+
+def short_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(fingerprint, n) of all words and pairs of words."""
     for words, single, _, _ in groups(batches):
         pairs = words.phrases(2)
-        found, counts = np.unique(np.concatenate([single, span_fingerprints(single, pairs, pairs + 2)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["fingerprint", "n"])
+        yield counts_of(np.concatenate([single, span_fingerprints(single, pairs, pairs + 2)]))
 
 
-def frequent_filter(fingerprints: DataFrame) -> np.ndarray:
-    """A filter of at most 2**``FILTER_BITS`` bits: set where a fingerprint's leading digits point."""
+def frequent_filter(counts: DataFrame, least: int) -> np.ndarray:
+    """A filter of at most 2**``FILTER_BITS`` bits: set where the leading digits of a frequent fingerprint point."""
+    fingerprints = counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint").checkpoint()
     bits = min(FILTER_BITS, max(10, (16 * fingerprints.count()).bit_length()))
     marks = fingerprints.select(F.shiftrightunsigned("fingerprint", 64 - bits).alias("place"))
     marks = marks.selectExpr("place div 64 AS slot", "shiftleft(1L, cast(place % 64 AS int)) AS mark")
@@ -86,22 +92,33 @@ def marked(filled: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (filled[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def phrase_counts(words: Words, single: np.ndarray, lang: np.ndarray, langs: list[str], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
+def likely_phrases(words: Words, single: np.ndarray, filled: np.ndarray, longer: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """(size, starts) of the phrases that are marked together with all their parts.
+
+    ``filled`` marks words and pairs, ``longer`` the other phrases; without it their parts decide.
+    """
+    held = np.ones(len(single) + 1, bool)
+    for size in range(1, LONGEST + 1):
+        starts = words.phrases(size)
+        starts = starts[held[starts] & held[starts + 1]] if size > 1 else starts
+        marks = filled if size < 3 else longer
+        if marks is not None:
+            starts = starts[marked(marks, single[starts] if size == 1 else span_fingerprints(single, starts, starts + size))]
+        held = np.zeros(len(single) + 1, bool)
+        held[starts] = True
+        yield size, starts
+
+
+def phrase_counts(
+    words: Words, single: np.ndarray, lang: np.ndarray, langs: list[str], filled: np.ndarray, longer: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, size, n) of all phrases that may be frequent, and of all words together as size 0."""
-    frequent_word = marked(filled, single)
-    pairs = words.phrases(2)
-    pairs = pairs[frequent_word[pairs] & frequent_word[pairs + 1]]
-    frequent_pair = np.zeros(len(single), bool)
-    frequent_pair[pairs] = marked(filled, span_fingerprints(single, pairs, pairs + 2))
     totals = np.bincount(lang, minlength=len(langs))
     yield pa.RecordBatch.from_arrays(
         [pa.array(langs, pa.string()), pa.array([b""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(totals)], names=["lang", "phrase", "size", "n"]
     )
     part = lang.astype(np.int64)  # number of the phrase's first words, by start
-    for size in range(1, LONGEST + 1):
-        starts = words.phrases(size)
-        chosen = frequent_word if size == 1 else np.logical_and.reduce([frequent_pair[starts + k] for k in range(size - 1)])
-        starts = starts[chosen]
+    for size, starts in likely_phrases(words, single, filled, longer):
         # Equal numbers mean equal words, so a count needs no fingerprint.
         _, pointers, inverse, counts = np.unique(part[starts] * len(words.known) + words.ids[starts + size - 1], return_index=True, return_inverse=True, return_counts=True)
         part[starts] = inverse
@@ -117,12 +134,18 @@ def frequent_phrases(docs: DataFrame, column: str = "text", least: int = LEAST_C
     shared_dir(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)) if "lang" in docs.columns else F.lit(UNKNOWN)
     texts = docs.select(text_of(column).alias("text"), lang.alias("lang"))
-    hashed = texts.mapInArrow(counted_fingerprints, "fingerprint long, n long")
-    filled = frequent_filter(hashed.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint").checkpoint())
+    filled = frequent_filter(texts.mapInArrow(short_fingerprints, "fingerprint long, n long"), least)
+
+    def long_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, single, _, _ in groups(batches):
+            likely = [span_fingerprints(single, starts, starts + size) for size, starts in likely_phrases(words, single, filled) if size > 2]
+            yield counts_of(np.concatenate(likely))
+
+    longer = frequent_filter(texts.mapInArrow(long_fingerprints, "fingerprint long, n long"), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, single, langs, names in groups(batches):
-            yield from phrase_counts(words, single, langs, names, filled)
+            yield from phrase_counts(words, single, langs, names, filled, longer)
 
     found = texts.mapInArrow(count, "lang string, phrase binary, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return found.where((F.col("n") >= least) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string")).checkpoint()
