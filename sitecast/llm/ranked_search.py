@@ -42,8 +42,8 @@ BITS_A_WORD = 16
 HASHES = 3
 COUNTS = (1, 2, 3, 5, 9)
 # Texts and bytes of a block.
-BLOCK_TEXTS = 2048
-BLOCK_BYTES = 8_000_000
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 2_500_000
 # Queries that are answered in one pass over the index, and of these at a time in a task.
 QUERIES = 10_000
 QUERIES_AT_ONCE = 100
@@ -180,7 +180,7 @@ def exact_scores(docs: DataFrame, found: DataFrame, queries: Queries, column: st
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for id_, text, numbers in zip(*[c.to_pylist() for c in batch.columns]):
+            for id_, text, numbers in ([value.as_py() for value in row] for row in zip(*batch.columns)):
                 words = WORD.findall(text.encode().lower())
                 counts, damping = Counter(words), queries.damping(len(words))
                 rows += [(number, id_, queries.score(number, counts, damping)) for number in numbers]
