@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import documents, text_of
+from sitecast.llm.texts import documents, drawn, text_of
 
 ASSIGNED = r"(?i:(password|passwd|secret|token|api_?key))[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?([A-Za-z0-9+/_.=-]+)"
 
@@ -76,8 +76,7 @@ def pattern_spans(text: str) -> Column:
 def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> DataFrame:
     """(value, random) of about ``rows`` documents: values that a pattern matched, and ordinary words."""
     share = min(1.0, rows / max(docs.count(), 1))
-    drawn = F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    texts = docs.where(drawn).select("_text")
+    texts = docs.where(drawn(share, "_text")).select("_text")
     matched = F.concat(
         *[F.expr(f"filter(regexp_extract_all(_text, r'{pattern}', {group}), v -> length(v) >= {least})") for _, pattern, group, least in PATTERNS]
     )

@@ -32,6 +32,11 @@ def crc_of_id(column: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
 
 
+def drawn(share: float, *columns: str) -> Column:
+    """Whether a hash of ``columns`` draws the row; about ``share`` of all rows are, however small it is."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1) <= min(int(share * 2.0**63), 2**63 - 1)
+
+
 def groups_of_texts(texts: list[str], most: int = GROUP_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``most`` characters, one text at least."""
     start = chars = 0

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import crc_of_id, documents, kept_by_worker, text_of, with_computed
+from sitecast.llm.texts import crc_of_id, documents, drawn, kept_by_worker, text_of, with_computed
 
 # Labelled texts that train the models, at most about so many.
 TRAINING_TEXTS = 10_000
@@ -152,9 +152,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "text", tra
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     share = min(1.0, training_texts / max(labels.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.where(drawn(share, "doc_id"))
     # At most about training_texts rows.
-    texts = docs.select("doc_id", text_of(column).alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", text_of(column).alias("text")).join(F.broadcast(known), "doc_id")
     texts = texts.withColumn("held_back", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0).checkpoint()
 
     grams = character_grams(texts.where("NOT held_back"))
