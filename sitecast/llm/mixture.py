@@ -95,8 +95,7 @@ def raked_weights(cells: DataFrame, targets: Mapping[str, DataFrame], bound: flo
                 F.least(F.col("weight") * F.col("factor"), F.lit(bound)).alias("weight"),
                 F.greatest("error", F.abs(F.col("factor") - 1)).alias("error"),
                 "before",
-            )
-        raked = raked.checkpoint()
+            ).checkpoint()  # once read twice, the plan of each margin would double that of the next
         error, change = raked.agg(F.max("error"), F.max(F.abs(F.col("weight") - F.col("before")) / F.col("before"))).first()
         # Where targets conflict, weights come to rest though errors remain.
         if (error or 0) <= TOLERANCE or change <= TOLERANCE / MAX_SWEEPS:
@@ -143,7 +142,7 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | Non
     words = F.size(F.array_remove(F.split(text_of(), SPACES), ""))
     docs = docs.withColumn("n_tokens", words.cast("long"))
     cells = docs.where("n_tokens > 0").groupBy(margins).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    targets = {m: target_shares(cells, m, (shares or {}).get(m), evenness.get(m, 1.0)) for m in margins}
+    targets = {m: target_shares(cells, m, (shares or {}).get(m), evenness.get(m, 1.0)).checkpoint() for m in margins}
     weights = raked_weights(cells.withColumn("weight", F.lit(1.0)), targets)
     bound = weight_bound(weights)
     if weights.where(F.col("weight") > bound).count():
