@@ -42,8 +42,8 @@ BITS_A_WORD = 16
 HASHES = 3
 COUNTS = (1, 2, 3, 5, 9)
 # Texts and bytes of a block.
-BLOCK_TEXTS = 1024
-BLOCK_BYTES = 2_500_000
+BLOCK_TEXTS = 2048
+BLOCK_BYTES = 5_000_000
 # Queries that are answered in one pass over the index, and of these at a time in a task.
 QUERIES = 10_000
 QUERIES_AT_ONCE = 100
