@@ -30,7 +30,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import SPACES, documents, text_of
+from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of
 from sitecast.session import shared_dir
 
 # Without given shares, a margin's target is its natural share to this power,
@@ -150,7 +150,7 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | Non
     missed = missed_targets(weights, targets).orderBy(F.desc(F.abs(F.col("held") - F.col("share")))).limit(LOGGED).collect()
     for row in missed:
         log.warning("%s %r has %.4g of the tokens, not its target of %.4g", row.margin, row.category, row.held, row.share)
-    chances = weights.select(*[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / bound).alias("_chance"))
+    chances = broadcast_if_few(weights.select(*[F.col(m).alias(f"_{m}") for m in margins], (F.col("weight") / bound).alias("_chance")))
     same_cell = [docs[m].eqNullSafe(chances[f"_{m}"]) for m in margins]
     draw = F.pmod(F.xxhash64("doc_id", text_of()), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 # Texts are taken in groups of about this many characters.
 GROUP_CHARS = 4_000_000
 
+# Stored rows of ids, digests and numbers are broadcast up to this number, at most about 50 MB.
+BROADCAST_ROWS = 250_000
+
 # White space as a byte range, without the Unicode spaces.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -37,6 +40,11 @@ def drawn(share: float, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 1) <= min(int(share * 2.0**63), 2**63 - 1)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Stored ``rows`` marked for broadcasting if they are ``most`` at most, so that texts joined to them stay in place."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def groups_of_texts(texts: list[str], most: int = GROUP_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``most`` characters, one text at least."""
     start = chars = 0
