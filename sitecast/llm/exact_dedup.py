@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import SPACES, documents, text_of
+from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of
+from sitecast.session import shared_dir
 
 # Fingerprints of one filter block, on average; sizes the quotient.
 BLOCK_ROWS = 1_000_000
@@ -70,34 +71,38 @@ def repeated_fingerprints(fingerprints: DataFrame, quotient_bits: int) -> DataFr
 
 
 def mark_copies(docs: DataFrame, column: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row."""
+    """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row.
+
+    Only texts with copies are shuffled, unless there are very many of them.
+    """
+    shared_dir(docs.sparkSession)
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     letters = F.regexp_replace(text_of(column), SPACES, "")
     fingerprint = F.xxhash64(letters).bitwiseAND(F.lit((1 << 63) - 1))
     quotient_bits = max(4, (docs.count() // BLOCK_ROWS).bit_length() + 2)
-    repeated = repeated_fingerprints(docs.select(fingerprint.alias("fingerprint")), quotient_bits)
+    repeated = repeated_fingerprints(docs.select(fingerprint.alias("fingerprint")), quotient_bits).checkpoint()
 
-    ranked = F.struct((-F.length(text_of(column))).alias("order"), F.col(id_column).alias("id")).alias("rank")
+    order = -F.length(text_of(column))
     compared = (
-        docs.select(fingerprint.alias("fingerprint"), letters.alias("letters"), ranked)
-        .join(repeated, "fingerprint", "left_semi")
+        docs.select(fingerprint.alias("fingerprint"), letters.alias("letters"), F.struct(order.alias("order"), F.col(id_column).alias("id")).alias("rank"))
+        .join(broadcast_if_few(repeated), "fingerprint", "left_semi")
         .groupBy("letters")
-        .agg(F.min("rank").alias("_first"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-        .select(F.sha2("letters", 256).alias("text_sha256"), "_first", "_copies")
+        .agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select(F.sha2("letters", 256).alias("digest"), "first", "copies")
+        .checkpoint()
     )
-    joined = docs.withColumns({"text_sha256": F.sha2(letters, 256), "_order": -F.length(text_of(column))}).join(compared, "text_sha256", "left")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col(id_column).alias("id"), order.alias("order"), F.sha2(letters, 256).alias("text_sha256"))
+    joined = rows.join(broadcast_if_few(compared), F.col("text_sha256") == F.col("digest"), "left")
+    single = joined.where("digest IS NULL").select("row.*", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+
     # Hashed, so that the copies of one text are numbered in many tasks.
-    same_row = Window.partitionBy(F.xxhash64("text_sha256", id_column)).orderBy("text_sha256", id_column, "_order")
-    row = F.struct("text_sha256", F.col(id_column).alias("id"))
-    is_first = F.col(id_column).eqNullSafe(F.col("_first.id")) & (F.col("_order") == F.col("_first.order"))
-    return joined.withColumn("_again", F.lag(row).over(same_row).eqNullSafe(row)).select(
-        *[F.col(f"`{c}`") for c in docs.columns],
-        F.when(F.col("_copies").isNull(), F.col(id_column)).otherwise(F.col("_first.id")).alias("keep_id"),
-        F.coalesce("_copies", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("_copies").isNull() | (is_first & ~F.col("_again"))).alias("kept"),
-        "text_sha256",
-    )
+    same_row = Window.partitionBy(F.xxhash64("text_sha256", "id")).orderBy("text_sha256", "id", "order")
+    key = F.struct("text_sha256", "id")
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("order") == F.col("first.order"))
+    copies = joined.where("digest IS NOT NULL").withColumn("again", F.lag(key).over(same_row).eqNullSafe(key))
+    return single.unionAll(copies.select("row.*", F.col("first.id").alias("keep_id"), F.col("copies").alias("group_size"), (is_first & ~F.col("again")).alias("kept"), "text_sha256"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
