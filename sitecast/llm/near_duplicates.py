@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import SPACES, documents, text_of, with_computed
+from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of, with_computed
 from sitecast.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -225,7 +225,7 @@ def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str =
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     candidates = nodes.join(met.join(crowded, "key", "left_semi").select("node").distinct(), "node", "left_semi").checkpoint()
 
-    texts = rows.join(candidates.select("node", F.col("id").alias("id_")), "node").where("id <=> id_").groupBy("node").agg(F.first("text").alias("text"))
+    texts = rows.join(broadcast_if_few(candidates.select("node", F.col("id").alias("id_"))), "node").where("id <=> id_").groupBy("node").agg(F.first("text").alias("text"))
     shingles = with_computed(texts, "text", T.StructType().add("shingles", "binary"), sets).select("node", "shingles")
     links = verified_links(candidates, shingles, similarity).groupBy("node", "partner").agg(F.sum("n_links").alias("n_links")).checkpoint()
     parts = connected_parts(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
@@ -234,14 +234,15 @@ def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str =
     classed = nodes.join(parts, "node", "left").join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
     named = classed.groupBy("part").agg(first, F.sum("copies").alias("class_size"))
-    named = classed.join(named, "part").select(
+    # Other texts are classes of their own.
+    named = classed.join(named.where("class_size > 1"), "part").select(
         F.col("node").alias("_node"),
         F.col("first.id").alias("class_id"),
         "class_size",
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         (F.col("node") == F.col("first.node")).alias("_leads"),
-    )
-    return docs.withColumn("_key", node).join(named, F.col("_key") == F.col("_node"), "left").select(
+    ).checkpoint()
+    return docs.withColumn("_key", node).join(broadcast_if_few(named), F.col("_key") == F.col("_node"), "left").select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.when(F.col("_node").isNull(), F.col(id_column)).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
