@@ -35,6 +35,9 @@ WORDS_PER_QUERY = 20_000
 PIECES_KEPT = 300_000
 CHARS_TOGETHER = 1_000_000
 
+# Two token ids are packed in one number by this factor.
+MOST_TOKENS = 65_536
+
 # From this many bytes on, a piece is contracted by LONG_WORDS_SQL.
 LONG_WORD = 200
 
@@ -123,10 +126,12 @@ class BpeCodec:
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        if max(self.ranks.values()) >= MOST_TOKENS:
+            raise ValueError(f"token ids from {MOST_TOKENS} on are not supported")
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
         for name, rows in (("merges", merge_table(self.ranks)), ("vocabulary", vocabulary)):
             self.db.register("incoming", rows)

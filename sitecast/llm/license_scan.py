@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import documents, text_of
+from sitecast.llm.texts import documents, text_of, with_helper_columns
 
 CONTAINMENT = 0.8
 
@@ -103,6 +103,7 @@ def template_scores(order: list[str], templates: dict[str, str], containment: fl
     return F.expr(f"filter(array({', '.join(found)}), t -> t.score > 0)")
 
 
+@with_helper_columns("_words", "_blocks")
 def scan_licenses(docs: DataFrame, column: str = "text", templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Add ``n_words``, ``places`` (label and first word of every license name)
     and ``matches`` (label and containment of every matching template)."""

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import crc_of_id, documents, groups_of_texts, text_of
+from sitecast.llm.texts import crc_of_id, documents, free_name, groups_of_texts, text_of
 from sitecast.session import new_run_dir
 
 ORDER = 4  # characters of the longest n-gram in a spelling
@@ -181,14 +181,15 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
     size = docs.agg(F.sum(F.octet_length(text_of(column)))).first()[0] or 0
 
     block = F.pmod(F.xxhash64(text_of(column), *[F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int")]), F.lit(size // BLOCK_BYTES + 1))
-    dealt = docs.withColumn("_block", block)
+    dealt_to = free_name(docs, "_block")
+    dealt = docs.withColumn(dealt_to, block)
 
     def held_keys(table: pa.Table) -> pa.Table:
         words, _ = read_words([text or "" for text in table[column].to_pylist()])
         grams = count_grams(words.dictionary, np.bincount(words.indices.to_numpy()))
         grams = pa.array([GRAM + gram for gram in {gram[:-1] for gram in grams}.union(grams)], pa.string())
         keys = pa.concat_arrays([words.dictionary, word_pairs(words)[0], grams])
-        return pa.table({"block": pa.repeat(table["_block"][0], len(keys)), "key": keys})
+        return pa.table({"block": pa.repeat(table[dealt_to][0], len(keys)), "key": keys})
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         is_gram = pc.starts_with(known["key"], GRAM)
@@ -208,15 +209,15 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text") -> Data
         seen = np.array([often.get(w, (0,))[0] for w in words.dictionary.to_pylist()])
         by_token = [np.ones(len(word), np.int64), seen[word] > 0, np.log10((seen + 1) / (tokens + types + 1))[word]]
         by_token.append(BackoffAutomaton(grams, often, tokens, types).read(words.dictionary, before, after, together)[ended])
-        out = texts.drop_columns(["_block"])
+        out = texts.drop_columns([dealt_to])
         for field, values in zip(new, by_token):
             kind = pa.int64() if field.dataType == T.LongType() else pa.float64()
             out = out.append_column(field.name, pa.array(np.add.reduceat(values.astype(kind.to_pandas_dtype()), starts), kind))
         return out
 
-    keys = dealt.select(column, "_block").groupBy("_block").applyInArrow(held_keys, "block long, key string")
+    keys = dealt.select(column, dealt_to).groupBy(dealt_to).applyInArrow(held_keys, "block long, key string")
     needed = keys.join(model, "key")
-    scored = dealt.groupBy("_block").cogroup(needed.groupBy("block")).applyInArrow(score, T.StructType(docs.schema.fields + new.fields))
+    scored = dealt.groupBy(dealt_to).cogroup(needed.groupBy("block")).applyInArrow(score, T.StructType(docs.schema.fields + new.fields))
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

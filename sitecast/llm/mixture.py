@@ -30,7 +30,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of
+from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of, with_helper_columns
 from sitecast.session import shared_dir
 
 # Without given shares, a margin's target is its natural share to this power,
@@ -128,6 +128,7 @@ def missed_targets(weights: DataFrame, targets: Mapping[str, DataFrame]) -> Data
     return missed
 
 
+@with_helper_columns("_source", "_lang", "_topic", "_chance")
 def mix_sources(docs: DataFrame, shares: Mapping[str, Mapping[str, float]] | None = None, evenness: Mapping[str, float] = EVENNESS) -> DataFrame:
     """Add ``topic`` (if missing), ``n_tokens``, ``probability`` and ``sampled`` to every row.
 

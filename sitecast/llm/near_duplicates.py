@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of, with_computed
+from sitecast.llm.texts import SPACES, broadcast_if_few, documents, text_of, with_computed, with_helper_columns
 from sitecast.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -199,6 +199,7 @@ def connected_parts(edges: DataFrame) -> DataFrame:
         before = now
 
 
+@with_helper_columns("_key", "_node", "_leads")
 def link_near_duplicates(docs: DataFrame, column: str = "text", id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """Add ``class_id``, ``class_size``, ``n_links`` and ``leads`` to every row.
 

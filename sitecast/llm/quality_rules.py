@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import SPACES, documents, text_of
+from sitecast.llm.texts import SPACES, documents, drawn, text_of, with_helper_columns
 from sitecast.session import shared_dir
 
 # About so many rows are sampled to order the rules.
@@ -80,14 +80,14 @@ def ordered_rules(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     return sorted(rules, key=lambda name: -measured[name][1] / max(measured[name][0] - idle, 1e-3))
 
 
+@with_helper_columns("_text", "_words", "_lines")
 def apply_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, column: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Add the measures of ``measured_texts`` and ``accepted``, false if a rule rejects the row."""
     shared_dir(docs.sparkSession)
     docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "accepted")
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    drawn = F.pmod(F.xxhash64(text_of(column)), F.lit(1_000_000)) < int(share * 1_000_000)
     verdict = F.lit(True)
-    for name in reversed(ordered_rules(measured_texts(docs.where(drawn), column).checkpoint(), rules)):
+    for name in reversed(ordered_rules(measured_texts(docs.where(drawn(share, text_of(column))), column).checkpoint(), rules)):
         verdict = F.when(F.expr(rules[name]), False).otherwise(verdict)
     return measured_texts(docs, column).withColumn("accepted", verdict).drop("_text")
 

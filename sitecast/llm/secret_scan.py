@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.texts import documents, drawn, text_of
+from sitecast.llm.texts import documents, drawn, text_of, with_helper_columns
 
 ASSIGNED = r"(?i:(password|passwd|secret|token|api_?key))[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?([A-Za-z0-9+/_.=-]+)"
 
@@ -102,6 +102,7 @@ def pair_scores(samples: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     return full.join(sums, "first").agg(F.transform(F.array_sort(F.collect_list(F.struct("pair", ratio.alias("score")))), lambda x: x["score"]).alias("scores"))
 
 
+@with_helper_columns("_text", "_base", "_scores", "_random")
 def scan_secrets(docs: DataFrame, column: str = "text") -> DataFrame:
     """Add ``spans``: those of the patterns, and those that the models add elsewhere."""
     docs = docs.drop("spans").withColumn("_text", text_of(column))

@@ -2,8 +2,9 @@
 
 Records are hashed into thousands of slots that never change. The bytes of
 each slot are summed, and a small map says which shard holds which slot.
-Rebalancing edits the map: slots move from full shards to the emptiest one, so
-only their rows move. The map has one row per slot, whatever the data's size.
+Rebalancing edits the newest stored map and stores the next version: slots move
+from full shards to the emptiest one, so only their rows move. The map has one
+row per slot, whatever the data's size. One run at a time may edit a map.
 
 Defined results: a null text counts as empty; rows without an id and repeated
 rows are placed like any other; an empty table gives no rows; an input column
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitecast.llm.texts import documents, text_of
 from sitecast.session import new_run_dir, shared_dir
+from sitecast.sources.warehouse import path_exists
 
 SLOTS = 4096
 ROW_OVERHEAD = 16
@@ -67,16 +69,35 @@ def rebalanced_map(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> D
 def publish_map(slot_map: DataFrame, store_dir: str, version: int) -> DataFrame:
     """Store a version of a slot map; read it back."""
     path = f"{store_dir}/version={version}"
-    slot_map.coalesce(1).write.parquet(path)
+    # Appended, since a run that broke off may have left the folder without a file.
+    slot_map.coalesce(1).write.mode("append").parquet(path)
     return slot_map.sparkSession.read.parquet(path)
 
 
+def newest_map(spark: SparkSession, store_dir: str) -> tuple[int, DataFrame | None]:
+    """Number and content of the newest stored version of a slot map; 0 and none if nothing is stored."""
+    if not path_exists(spark, store_dir):
+        return 0, None
+    stored = spark.read.schema("virtual_slot int, shard int, version int").parquet(store_dir)
+    version = stored.agg(F.max("version")).first()[0]
+    return version or 0, stored.where(F.col("version") == version).drop("version") if version else None
+
+
 def place_in_shards(docs: DataFrame, shards: int, store_dir: str, slots: int = SLOTS) -> DataFrame:
     """Every row's size, checksum, shard and place in the shard (from 0, without gaps).
 
-    Stores version 1 of the slot map and the rebalanced version 2.
+    The newest slot map in ``store_dir`` is rebalanced for these rows and stored as
+    the next version; without one, a new map of ``slots`` slots is version 1. A
+    stored map keeps its number of slots. It can gain shards, not lose them.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_dir(spark)
+    version, start = newest_map(spark, store_dir)
+    if start is None:
+        version, start = 1, publish_map(first_map(spark, shards, slots), store_dir, 1)
+    slots, used = start.agg(F.count("*"), F.max("shard") + 1).first()
+    if used > shards:
+        raise ValueError(f"the stored map has {used} shards, more than {shards}")
     sized = docs.select(
         "doc_id",
         (F.octet_length(text_of()).cast("long") + ROW_OVERHEAD).alias("size"),
@@ -84,8 +105,7 @@ def place_in_shards(docs: DataFrame, shards: int, store_dir: str, slots: int = S
     )
     rows = sized.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int")).checkpoint()
     filled = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    start = publish_map(first_map(docs.sparkSession, shards, slots), store_dir, 1)
-    current = publish_map(rebalanced_map(start, filled, shards), store_dir, 2)
+    current = publish_map(rebalanced_map(start, filled, shards), store_dir, version + 1)
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = current.join(filled, "virtual_slot").select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")

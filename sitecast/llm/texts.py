@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 from typing import Any
 
 import pyarrow as pa
@@ -35,11 +35,44 @@ def crc_of_id(column: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
 
 
-def drawn(share: float, *columns: str) -> Column:
+def drawn(share: float, *columns: str | Column) -> Column:
     """Whether a hash of ``columns`` draws the row; about ``share`` of all rows are, however small it is."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1) <= min(int(share * 2.0**63), 2**63 - 1)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_helper_columns(*helpers: str) -> Callable:
+    """Decorator of an operator on ``docs`` that adds columns of these names while it runs.
+
+    Input columns of the same names are renamed for that time and named as before in the result.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+            aside: dict[str, str] = {}
+            for name in docs.columns:
+                if name.lower() in helpers:
+                    aside[name] = free_name(docs, f"{name}_given")
+            if not aside:
+                return operator(docs, *args, **kwargs)
+            args = tuple(aside.get(a, a) if isinstance(a, str) else a for a in args)
+            kwargs = {k: aside.get(a, a) if isinstance(a, str) else a for k, a in kwargs.items()}
+            found = operator(docs.withColumnsRenamed(aside), *args, **kwargs)
+            return found.withColumnsRenamed({new: name for name, new in aside.items()})
+
+        return run
+
+    return decorate
+
+
 def broadcast_if_few(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Stored ``rows`` marked for broadcasting if they are ``most`` at most, so that texts joined to them stay in place."""
     return F.broadcast(rows) if rows.count() <= most else rows
@@ -74,10 +107,7 @@ def with_computed(
     Other columns pass through; one with the name of a new field is replaced.
     """
     kept = docs.drop(*fields.names)
-    source = "_text_to_read"
-    while source in docs.columns:
-        source += "_"
-
+    source = free_name(docs, "_text_to_read")
     names = kept.columns + fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
